@@ -40,7 +40,7 @@ def daily_run(warehouse: Warehouse, landed: dict[str, DataFrame], run_date: dt.d
     Every step can be repeated, so rerunning a date after a stop is safe.
     """
     r = str(run_date)
-    day = _landed_for(landed, [r])
+    day = warehouse.parse(_landed_for(landed, [r]))
     rejects = check_required_fields(day["channel_responses"], day["search_responses"],
                                     day["statistics_responses"])
     warehouse.quarantine(rejects, [r])
@@ -83,7 +83,7 @@ def replay_daily_runs(warehouse: Warehouse, landed: dict[str, DataFrame],
     step = chunk_days or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
-        part = _landed_for(landed, chunk)
+        part = warehouse.parse(_landed_for(landed, chunk))
         rejects = check_required_fields(part["channel_responses"], part["search_responses"],
                                         part["statistics_responses"])
         warehouse.quarantine(rejects, chunk)

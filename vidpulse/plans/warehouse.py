@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidpulse import schemas
+from vidpulse.sources.responses import ITEM_SCHEMAS, parse_landed
 
 RUNS = T.StructType([
     T.StructField("run_date", T.DateType()),
@@ -98,6 +99,14 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def parse(self, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Parse the run's landed responses once and keep them as staging tables
+        (typed items and verdicts, without the raw bodies), so the rejects and
+        both stages read the parsed rows instead of parsing the JSON again."""
+        parsed = parse_landed(landed)
+        return {name: (self.replace(f"parsed_{name}", df) if name in ITEM_SCHEMAS else df)
+                for name, df in parsed.items()}
+
     def write_videos(self, videos: DataFrame, tag: str) -> str:
         """Write a new version of the video table and return its path.
 

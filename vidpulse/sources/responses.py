@@ -39,8 +39,20 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_DURATION = "bad_duration"
 
 
+def is_parsed(responses: DataFrame) -> bool:
+    """Whether ``responses`` already went through `parse_responses`."""
+    cols = set(responses.columns)
+    return "body" not in cols and {"items", "problem"} <= cols
+
+
 def parse_responses(responses: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """Replace ``body`` by its ``items`` array and add the response verdict ``problem``."""
+    """Replace ``body`` by its ``items`` array and add the response verdict ``problem``.
+
+    Parsed rows pass through unchanged, so a run can parse each landed table
+    once, store the result, and hand it to every reader below.
+    """
+    if is_parsed(responses):
+        return responses
     doc = F.from_json(F.col("body"), schemas.body_schema(item_schema), JSON_OPTIONS)
     keep = [c for c in responses.columns if c != "body"]
     parsed = responses.select(*keep, F.col("body").isNull().alias("_no_body"), doc.alias("_doc"))
@@ -54,6 +66,19 @@ def parse_responses(responses: DataFrame, item_schema: T.StructType) -> DataFram
     return parsed.select(*keep, F.col("_doc.items").alias("items"), problem.alias("problem"))
 
 
+ITEM_SCHEMAS = {
+    "channel_responses": schemas.CHANNEL_ITEM,
+    "search_responses": schemas.SEARCH_ITEM,
+    "statistics_responses": schemas.STATISTICS_ITEM,
+}
+
+
+def parse_landed(landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three landed response tables of ``landed`` parsed (other entries kept)."""
+    return {name: (parse_responses(df, ITEM_SCHEMAS[name]) if name in ITEM_SCHEMAS else df)
+            for name, df in landed.items()}
+
+
 def explode_items(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per item of each usable response, with ``item_index`` (0-based)."""
     return (parsed.where(F.col("problem").isNull())
