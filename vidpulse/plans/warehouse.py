@@ -101,7 +101,7 @@ class Warehouse:
 
     def parse(self, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Parse the run's landed responses once and keep them as staging tables
-        (typed items and verdicts, without the raw bodies), so the rejects and
+        (typed items and outcomes, without the raw bodies), so the rejects and
         both stages read the parsed rows instead of parsing the JSON again."""
         parsed = parse_landed(landed)
         return {name: (self.replace(f"parsed_{name}", df) if name in ITEM_SCHEMAS else df)

@@ -3,7 +3,7 @@
 A landed row is one HTTP response: its request's run date and channel, its status
 and the raw JSON body.  Bodies are parsed with `from_json` against an explicit
 schema; text that does not parse lands in a corrupt-record column instead of
-failing the job, so every response gets a verdict:
+failing the job, so every response gets a outcome:
 
 * ``http_error``  - status other than 200, or no body;
 * ``unparseable`` - the body is not a JSON object holding an ``items`` array.
@@ -46,7 +46,7 @@ def is_parsed(responses: DataFrame) -> bool:
 
 
 def parse_responses(responses: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """Replace ``body`` by its ``items`` array and add the response verdict ``problem``.
+    """Replace ``body`` by its ``items`` array and add the response outcome ``problem``.
 
     Parsed rows pass through unchanged, so a run can parse each landed table
     once, store the result, and hand it to every reader below.
@@ -93,7 +93,7 @@ def _channel_problem(first: Column) -> Column:
 
 
 def channel_rows(channel_responses: DataFrame) -> DataFrame:
-    """Each landed channel response with its verdict and its first item's fields.
+    """Each landed channel response with its outcome and its first item's fields.
 
     Columns: response_id, run_date, requested_at, landed_at, requested_channel_id,
     http_status, problem, channel_id, channel_name, subscriber_text.  ``problem`` is
@@ -154,7 +154,7 @@ def _hit_problem() -> Column:
 
 def search_hits(search_responses: DataFrame) -> DataFrame:
     """Video hits (items with ``id.videoId``) of usable search pages, with the
-    request's cutoff and each hit's verdict; copies of a page are kept.
+    request's cutoff and each hit's outcome; copies of a page are kept.
 
     Columns: response_id, item_index, run_date, requested_at, channel_id,
     published_after, video_id, title, published_at (text), published_at_ts,
@@ -195,7 +195,7 @@ def combine_batches(search_responses: DataFrame) -> DataFrame:
 
 def statistics_items(statistics_responses: DataFrame) -> DataFrame:
     """Items of usable statistics responses that carry a duration, with their
-    verdict; copies of a response are kept.
+    outcome; copies of a response are kept.
 
     Columns: response_id, item_index, run_date, requested_at, channel_id, video_id,
     has_statistics, view_text, like_text, comment_text (raw, NULL when absent),
