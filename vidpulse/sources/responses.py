@@ -3,7 +3,7 @@
 A landed row is one HTTP response: its request's run date and channel, its status
 and the raw JSON body.  Bodies are parsed with `from_json` against an explicit
 schema; text that does not parse lands in a corrupt-record column instead of
-failing the job, so every response gets a outcome:
+failing the job, so every response gets an outcome:
 
 * ``http_error``  - status other than 200, or no body;
 * ``unparseable`` - the body is not a JSON object holding an ``items`` array.
