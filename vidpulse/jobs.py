@@ -100,6 +100,12 @@ def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
                                          t["statistics_responses"])
 
 
+def rejected_responses_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return quality.rejects_by_day(t["channel_responses"], t["search_responses"],
+                                  t["statistics_responses"])
+
+
 # --- search and statistics items ---------------------------------------------
 
 def only_videos(spark: SparkSession, data_dir: str) -> DataFrame:
