@@ -73,23 +73,20 @@ def latest_videos_per_channel(stage: DataFrame, k: int = 5) -> DataFrame:
 
 
 def videos_by_date(stage: DataFrame) -> DataFrame:
-    """Staged videos grouped by their UTC publish day, newest first within a day.
+    """Staged videos grouped by their UTC publish day, newest first within a day,
+    then by video id.
 
-    The whole group is the output by design: one array per publish day.
+    The whole group is the output by design: one array per publish day.  The
+    array is sorted with Spark's built-in struct ordering, on a key that leads with
+    the negated publish time, instead of a per-comparison lambda.
     """
     entry = F.struct(
-        F.col("published_at").alias("published_at"),
+        (-F.unix_micros("published_at")).alias("_newest_first"),
         F.col("video_id").alias("video_id"),
         F.col("title").alias("title"),
+        F.col("published_at").alias("published_at"),
         F.col("video_type").alias("video_type"))
-    ordered = F.array_sort(
-        F.collect_list(entry),
-        lambda a, b: F.when(a["published_at"] > b["published_at"], F.lit(-1))
-        .when(a["published_at"] < b["published_at"], F.lit(1))
-        .when(a["video_id"] < b["video_id"], F.lit(-1))
-        .when(a["video_id"] > b["video_id"], F.lit(1))
-        .otherwise(F.lit(0)))
-    videos = F.transform(ordered, lambda e: F.struct(
+    videos = F.transform(F.sort_array(F.collect_list(entry)), lambda e: F.struct(
         e["video_id"].alias("video_id"), e["title"].alias("title"),
         e["published_at"].alias("published_at"), e["video_type"].alias("video_type")))
     return (stage.withColumn("publish_day", F.date_format("published_at", "yyyy-MM-dd"))
