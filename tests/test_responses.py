@@ -123,3 +123,43 @@ def test_every_search_response_empty_gives_empty_typed_stage(spark):
     assert stage.count() == 0
     assert [f.name for f in stage.schema.fields] == [f.name for f in schemas.VIDEO_STAGE.fields]
     assert build_subscriber_stage(ch, watch).count() == 1
+
+
+def test_rejects_by_day_counts_distinct_responses_and_items(spark):
+    from vidpulse.operators.quality import rejects_by_day
+
+    # Made-up responses: a channel error landed twice, a bad count, a search page
+    # with one hit lacking its title and one with a bad time, and a statistics
+    # item with an invalid duration.
+    good_channel = json.dumps({"items": [{"id": "C1", "snippet": {"title": "Chan"},
+                                          "statistics": {"subscriberCount": "10"}}]})
+    bad_count = json.dumps({"items": [{"id": "C2", "snippet": {"title": "Chan 2"},
+                                       "statistics": {"subscriberCount": "ten"}}]})
+    channels = landed(spark, schemas.CHANNEL_RESPONSES, [
+        channel_row(1, "C1", good_channel),
+        channel_row(2, "C1", None, status=500),
+        channel_row(2, "C1", None, status=500),
+        channel_row(3, "C2", bad_count),
+    ])
+    page = json.dumps({"items": [
+        {"id": {"videoId": "v1"}, "snippet": {"publishedAt": "2024-09-28T12:00:00Z"}},
+        {"id": {"videoId": "v2"}, "snippet": {"title": "T", "publishedAt": "yesterday"}},
+        {"id": {"videoId": "v3"}, "snippet": {"title": "T", "publishedAt": "2024-09-28T12:00:00Z"}},
+    ]})
+    search = landed(spark, schemas.SEARCH_RESPONSES, [search_row(10, "C1", page),
+                                                      search_row(11, "C1", "not json")])
+    stats_body = json.dumps({"items": [
+        {"id": "v3", "statistics": {"viewCount": "1"}, "contentDetails": {"duration": "P1M"}},
+    ]})
+    stats = landed(spark, schemas.STATISTICS_RESPONSES, [stats_row(20, "C1", stats_body)])
+    got = {(r["endpoint"], r["reason"]): (r["rejected_responses"], r["rejected_items"])
+           for r in rejects_by_day(channels, search, stats).collect()}
+    assert got == {
+        ("channels", "http_error"): (1, 0),
+        ("channels", "bad_count"): (1, 0),
+        ("search", "missing_field"): (0, 1),
+        ("search", "bad_timestamp"): (0, 1),
+        ("search", "unparseable"): (1, 0),
+        ("statistics", "bad_duration"): (0, 1),
+    }
+    assert {r["run_date"] for r in rejects_by_day(channels, search, stats).collect()} == {DAY}
