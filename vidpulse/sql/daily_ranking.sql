@@ -1,33 +1,4 @@
--- The ranking of 2024-01-03: totals over videos published since 2023-12-27
--- 00:00 UTC, that day's subscribers (0 when none), four ranks and the overall rank.
-WITH totals AS (
-    SELECT channel_id, channel_name,
-           SUM(view_count) AS total_views, SUM(like_count) AS total_likes,
-           SUM(comment_count) AS total_comments, COUNT(video_id) AS total_videos
-    FROM video_history
-    WHERE published_at >= TIMESTAMPTZ '2023-12-27 00:00:00+00'
-    GROUP BY channel_id, channel_name
-), subs AS (
-    SELECT channel_id AS s_id, subscriber_count AS s_count
-    FROM subscriber_history WHERE snapshot_date = DATE '2024-01-03'
-), detail AS (
-    SELECT t.*, COALESCE(s.s_count, 0) AS subscriber_count
-    FROM totals t LEFT JOIN subs s ON t.channel_id = s.s_id
-), ranked AS (
-    SELECT *,
-           RANK() OVER (ORDER BY total_views DESC NULLS FIRST) AS rank_by_views,
-           RANK() OVER (ORDER BY total_likes DESC NULLS FIRST) AS rank_by_likes,
-           RANK() OVER (ORDER BY total_comments DESC NULLS FIRST) AS rank_by_comments,
-           RANK() OVER (ORDER BY subscriber_count DESC) AS rank_by_subscribers
-    FROM detail
-)
-SELECT DATE '2024-01-03' AS ranking_date, channel_id, channel_name,
-       CAST(total_views AS BIGINT) AS total_views, CAST(total_likes AS BIGINT) AS total_likes,
-       CAST(total_comments AS BIGINT) AS total_comments, CAST(total_videos AS BIGINT) AS total_videos,
-       CAST(subscriber_count AS BIGINT) AS subscriber_count,
-       CAST(rank_by_views AS BIGINT) AS rank_by_views, CAST(rank_by_likes AS BIGINT) AS rank_by_likes,
-       CAST(rank_by_comments AS BIGINT) AS rank_by_comments,
-       CAST(rank_by_subscribers AS BIGINT) AS rank_by_subscribers,
-       CAST(RANK() OVER (ORDER BY (rank_by_views + rank_by_likes + rank_by_comments
-                                   + rank_by_subscribers) / 4.0 DESC) AS BIGINT) AS rank_of_the_day
-FROM ranked
+-- uses: places
+-- The ranking of 2024-01-03 over the stored tables.
+SELECT * EXCLUDE (run, weakest_first, best_first), weakest_first AS rank_of_the_day
+FROM places WHERE run = 'stored' AND ranking_date = DATE '2024-01-03'

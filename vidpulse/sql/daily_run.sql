@@ -1,43 +1,5 @@
--- uses: upsert_videos, build_subscriber_stage
--- The ranking rows stored by the daily run of 2024-01-04 into an empty store:
--- the ranking of the merged video table and of the log after the day's new
--- snapshots, over videos published since 2023-12-28 00:00 UTC, stamped.
-WITH log AS (
-    SELECT channel_id, snapshot_date, subscriber_count FROM subscriber_history
-    UNION ALL
-    SELECT s.channel_id, s.snapshot_date, s.subscriber_count
-    FROM build_subscriber_stage s
-    WHERE s.snapshot_date = DATE '2024-01-04'
-      AND NOT EXISTS (SELECT 1 FROM subscriber_history h
-                      WHERE h.channel_id = s.channel_id AND h.snapshot_date = s.snapshot_date)
-), totals AS (
-    SELECT channel_id, channel_name,
-           SUM(view_count) AS total_views, SUM(like_count) AS total_likes,
-           SUM(comment_count) AS total_comments, COUNT(video_id) AS total_videos
-    FROM upsert_videos
-    WHERE published_at >= TIMESTAMPTZ '2023-12-28 00:00:00+00'
-    GROUP BY channel_id, channel_name
-), detail AS (
-    SELECT t.*, COALESCE(l.subscriber_count, 0) AS subscriber_count
-    FROM totals t
-    LEFT JOIN log l ON l.channel_id = t.channel_id AND l.snapshot_date = DATE '2024-01-04'
-), ranked AS (
-    SELECT *,
-           RANK() OVER (ORDER BY total_views DESC NULLS FIRST) AS rank_by_views,
-           RANK() OVER (ORDER BY total_likes DESC NULLS FIRST) AS rank_by_likes,
-           RANK() OVER (ORDER BY total_comments DESC NULLS FIRST) AS rank_by_comments,
-           RANK() OVER (ORDER BY subscriber_count DESC) AS rank_by_subscribers
-    FROM detail
-)
-SELECT DATE '2024-01-04' AS ranking_date, channel_id, channel_name,
-       CAST(total_views AS BIGINT) AS total_views, CAST(total_likes AS BIGINT) AS total_likes,
-       CAST(total_comments AS BIGINT) AS total_comments, CAST(total_videos AS BIGINT) AS total_videos,
-       CAST(subscriber_count AS BIGINT) AS subscriber_count,
-       CAST(rank_by_views AS BIGINT) AS rank_by_views, CAST(rank_by_likes AS BIGINT) AS rank_by_likes,
-       CAST(rank_by_comments AS BIGINT) AS rank_by_comments,
-       CAST(rank_by_subscribers AS BIGINT) AS rank_by_subscribers,
-       CAST(RANK() OVER (ORDER BY (rank_by_views + rank_by_likes + rank_by_comments
-                                   + rank_by_subscribers) / 4.0 DESC) AS BIGINT) AS rank_of_the_day,
-       DATE '2024-01-04' AS inserted_on, DATE '2024-01-04' AS updated_on,
-       'daily_channel_etl' AS updated_by
-FROM ranked
+-- uses: places
+-- The rows that the run of 2024-01-04 stores: the ranking of the tables it has loaded.
+SELECT * EXCLUDE (run, weakest_first, best_first), weakest_first AS rank_of_the_day,
+       ranking_date AS inserted_on, ranking_date AS updated_on, 'daily_channel_etl' AS updated_by
+FROM places WHERE run = 'loaded'

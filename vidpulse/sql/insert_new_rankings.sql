@@ -1,45 +1,6 @@
--- The ranking store after storing the ranking of 2024-01-02, then appending the
--- rankings of 2024-01-02 and 2024-01-03 for (channel, day) pairs not stored yet.
--- Each day's totals cover videos published since midnight UTC seven days before it.
-WITH days AS (
-    SELECT * FROM (VALUES (DATE '2024-01-02'), (DATE '2024-01-03')) AS d(ranking_date)
-), totals AS (
-    SELECT d.ranking_date, v.channel_id, v.channel_name,
-           SUM(v.view_count) AS total_views, SUM(v.like_count) AS total_likes,
-           SUM(v.comment_count) AS total_comments, COUNT(v.video_id) AS total_videos
-    FROM days d
-    JOIN video_history v ON v.published_at >= CAST(d.ranking_date - INTERVAL 7 DAY AS TIMESTAMPTZ)
-    GROUP BY d.ranking_date, v.channel_id, v.channel_name
-), detail AS (
-    SELECT t.*, COALESCE(s.subscriber_count, 0) AS subscriber_count
-    FROM totals t
-    LEFT JOIN subscriber_history s
-      ON s.channel_id = t.channel_id AND s.snapshot_date = t.ranking_date
-), ranked AS (
-    SELECT *,
-           RANK() OVER (PARTITION BY ranking_date ORDER BY total_views DESC NULLS FIRST) AS rank_by_views,
-           RANK() OVER (PARTITION BY ranking_date ORDER BY total_likes DESC NULLS FIRST) AS rank_by_likes,
-           RANK() OVER (PARTITION BY ranking_date ORDER BY total_comments DESC NULLS FIRST) AS rank_by_comments,
-           RANK() OVER (PARTITION BY ranking_date ORDER BY subscriber_count DESC) AS rank_by_subscribers
-    FROM detail
-), ranking AS (
-    SELECT ranking_date, channel_id, channel_name,
-           CAST(total_views AS BIGINT) AS total_views, CAST(total_likes AS BIGINT) AS total_likes,
-           CAST(total_comments AS BIGINT) AS total_comments, CAST(total_videos AS BIGINT) AS total_videos,
-           CAST(subscriber_count AS BIGINT) AS subscriber_count,
-           CAST(rank_by_views AS BIGINT) AS rank_by_views, CAST(rank_by_likes AS BIGINT) AS rank_by_likes,
-           CAST(rank_by_comments AS BIGINT) AS rank_by_comments,
-           CAST(rank_by_subscribers AS BIGINT) AS rank_by_subscribers,
-           CAST(RANK() OVER (PARTITION BY ranking_date
-                             ORDER BY (rank_by_views + rank_by_likes + rank_by_comments
-                                       + rank_by_subscribers) / 4.0 DESC) AS BIGINT) AS rank_of_the_day,
-           ranking_date AS inserted_on, ranking_date AS updated_on, 'daily_channel_etl' AS updated_by
-    FROM ranked
-), stored AS (
-    SELECT * FROM ranking WHERE ranking_date = DATE '2024-01-02'
-)
-SELECT * FROM stored
-UNION ALL
-SELECT * FROM ranking n
-WHERE NOT EXISTS (SELECT 1 FROM stored s
-                  WHERE s.channel_id = n.channel_id AND s.ranking_date = n.ranking_date)
+-- uses: places
+-- The store holds the ranking of 2024-01-02; offering it again adds nothing, and the
+-- ranking of 2024-01-03 goes in whole.
+SELECT * EXCLUDE (run, weakest_first, best_first), weakest_first AS rank_of_the_day,
+       ranking_date AS inserted_on, ranking_date AS updated_on, 'daily_channel_etl' AS updated_by
+FROM places WHERE run = 'stored'
