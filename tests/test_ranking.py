@@ -1,13 +1,12 @@
-"""The daily ranking on hand-made videos and snapshots, through both rank plans
-(one window per day, and the bucketed plan for days too large for one task)."""
+"""The daily ranking on hand-made videos and snapshots."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vidpulse import schemas
 from vidpulse.operators import ranking
@@ -50,13 +49,11 @@ def frames(spark, videos=VIDEOS):
             spark.createDataFrame(LOG, schemas.SUBSCRIBER_LOG))
 
 
-@pytest.mark.parametrize("single_task_rows", [None, 0])
-def test_ranking_of_the_day(spark, single_task_rows):
+def test_ranking_of_the_day(spark):
     v, log = frames(spark)
-    got = {r["channel_id"]: r for r in daily_ranking(v, log, R, single_task_rows=single_task_rows).collect()}
+    got = {r["channel_id"]: r for r in daily_ranking(v, log, R).collect()}
     best = {r["channel_id"]: r["rank_of_the_day"]
-            for r in daily_ranking(v, log, R, best_first=True,
-                                   single_task_rows=single_task_rows).collect()}
+            for r in daily_ranking(v, log, R, best_first=True).collect()}
     assert set(got) == set(EXPECTED)
     for ch, e in EXPECTED.items():
         r = got[ch]
@@ -66,12 +63,11 @@ def test_ranking_of_the_day(spark, single_task_rows):
         assert r["ranking_date"] == R
 
 
-@pytest.mark.parametrize("single_task_rows", [None, 0])
-def test_null_views_rank_first(spark, single_task_rows):
+def test_null_views_rank_first(spark):
     videos = [v if v[0] != "d1" else v[:6] + (None,) + v[7:] for v in VIDEOS]
     v, log = frames(spark, videos)
     got = {r["channel_id"]: r["rank_by_views"]
-           for r in daily_ranking(v, log, R, single_task_rows=single_task_rows).collect()}
+           for r in daily_ranking(v, log, R).collect()}
     assert got == {"D": 1, "A": 2, "B": 2, "C": 4}
 
 
@@ -91,11 +87,12 @@ def test_bucketed_rank_matches_window_rank(spark):
             value = None if rng.random() < 0.02 else (0 if rng.random() < 0.3 else rng.randint(0, 500))
             rows.append((day, i, value))
     df = spark.createDataFrame(rows, "d int, i int, v bigint")
-    a = ranking.with_rank(df, ["d"], "v", "r", single_task_rows=0)
-    b = ranking.with_rank(df, ["d"], "v", "r")
+    a = ranking.with_rank(df, ["d"], "v", "r")
+    day = Window.partitionBy("d")
+    b = df.withColumn("r", F.rank().over(day.orderBy(F.col("v").desc_nulls_first())).cast("long"))
     assert sorted(a.collect()) == sorted(b.collect())
-    asc_a = ranking.with_rank(df, ["d"], "v", "r", descending=False, single_task_rows=0)
-    asc_b = ranking.with_rank(df, ["d"], "v", "r", descending=False)
+    asc_a = ranking.with_rank(df, ["d"], "v", "r", descending=False)
+    asc_b = df.withColumn("r", F.rank().over(day.orderBy(F.col("v").asc_nulls_first())).cast("long"))
     assert sorted(asc_a.collect()) == sorted(asc_b.collect())
 
 
@@ -103,7 +100,7 @@ def test_rank_is_one_plus_rows_ahead(spark):
     rng = random.Random(3)
     values = [rng.choice([None, 1, 2, 2, 3, 10, 10, 10]) for _ in range(200)]
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "d int, i int, v bigint")
-    got = {r["i"]: r["r"] for r in ranking.with_rank(df, ["d"], "v", "r", single_task_rows=0).collect()}
+    got = {r["i"]: r["r"] for r in ranking.with_rank(df, ["d"], "v", "r").collect()}
 
     def ahead(x, y):
         return (y is None and x is not None) or (x is not None and y is not None and y > x)

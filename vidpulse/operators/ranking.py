@@ -18,12 +18,6 @@ pieces:
 
 Ties share a rank and leave a gap, like SQL ``RANK``.  A NULL value sorts ahead of
 every number when ``nulls_first`` (and NULLs tie with each other).
-
-The bucketed plan costs several small stages, so it is used only where it is
-needed: `with_ranks` and `with_rank` first count the rows of the largest group
-(their input is a materialized table of one row per channel and day, so this is a
-cheap scan) and rank with one window per group when that group fits a task
-(``single_task_rows``), the bucketed plan otherwise.
 """
 
 from __future__ import annotations
@@ -34,11 +28,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions.scalars import mean_rank
+from vidpulse.session import materialize
 
 RANK_BUCKETS = 256
 QUANTILE_ACCURACY = 20000
-# Largest group ranked by a single window task; beyond it the bucketed plan runs.
-SINGLE_TASK_ROWS = 2_000_000
 
 RANK_COLUMNS = {
     "rank_by_views": "total_views",
@@ -88,56 +81,27 @@ def _join_rank(rows: DataFrame, ranks: DataFrame, group_cols: Sequence[str], val
     return l.join(r, cond, "left").select("_l.*", F.col("_r._rank").alias(out))
 
 
-def largest_group(rows: DataFrame, group_cols: Sequence[str]) -> int:
-    """Row count of the largest group (0 for no rows): a size check, one number."""
-    top = rows.groupBy(*group_cols).count().agg(F.max("count").alias("m")).collect()[0]["m"]
-    return int(top or 0)
-
-
-def _fits_one_task(rows: DataFrame, group_cols: Sequence[str], single_task_rows: int | None) -> bool:
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    return limit > 0 and largest_group(rows, group_cols) <= limit
-
-
-def _window_order(value: str, descending: bool, nulls_first: bool):
-    c = F.col(value)
-    if descending:
-        return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
-    return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
-
-
 def with_rank(rows: DataFrame, group_cols: Sequence[str], value: str, out: str,
-              descending: bool = True, nulls_first: bool = True,
-              single_task_rows: int | None = None) -> DataFrame:
+              descending: bool = True, nulls_first: bool = True) -> DataFrame:
     """``rows`` plus column ``out``: the RANK of ``value`` within each group."""
-    if _fits_one_task(rows, group_cols, single_task_rows):
-        w = Window.partitionBy(*group_cols).orderBy(_window_order(value, descending, nulls_first))
-        return rows.withColumn(out, F.rank().over(w).cast("long"))
     ranks = value_ranks(rows.select(*group_cols, value), group_cols, value,
                         descending=descending, nulls_first=nulls_first)
     return _join_rank(rows, ranks, group_cols, value, out)
 
 
 def with_ranks(rows: DataFrame, group_cols: Sequence[str], outs: Mapping[str, str],
-               descending: bool = True, nulls_first: bool = True,
-               single_task_rows: int | None = None) -> DataFrame:
+               descending: bool = True, nulls_first: bool = True) -> DataFrame:
     """Several descending ranks at once over 64-bit columns (``out -> value``).
 
-    In the bucketed plan the values are stacked into one (group, metric, value)
-    table so the ranking work runs once for all metrics.
+    The values are stacked into one (group, metric, value) table and its ranks are stored,
+    so the ranking work runs once for all metrics.
     """
     group_cols = list(group_cols)
-    if _fits_one_task(rows, group_cols, single_task_rows):
-        out_df = rows
-        for out, v in outs.items():
-            w = Window.partitionBy(*group_cols).orderBy(_window_order(v, descending, nulls_first))
-            out_df = out_df.withColumn(out, F.rank().over(w).cast("long"))
-        return out_df
     stacked = rows.select(*group_cols, F.explode(F.array(*[
         F.struct(F.lit(out).alias("_metric"), F.col(v).cast("long").alias("_value"))
         for out, v in outs.items()])).alias("_s")).select(*group_cols, "_s._metric", "_s._value")
-    ranks = value_ranks(stacked, [*group_cols, "_metric"], "_value",
-                        descending=descending, nulls_first=nulls_first)
+    ranks = materialize(value_ranks(stacked, [*group_cols, "_metric"], "_value",
+                                    descending=descending, nulls_first=nulls_first), "ranks")
     out_df = rows
     for out, v in outs.items():
         one = (ranks.where(F.col("_metric") == out)
@@ -146,11 +110,10 @@ def with_ranks(rows: DataFrame, group_cols: Sequence[str], outs: Mapping[str, st
     return out_df
 
 
-def rank_channels(totals: DataFrame, group_cols: Sequence[str] = ("ranking_date",),
-                  single_task_rows: int | None = None) -> DataFrame:
+def rank_channels(totals: DataFrame, group_cols: Sequence[str] = ("ranking_date",)) -> DataFrame:
     """The four daily ranks: views, likes and comments (NULL totals first) and
     subscribers, each descending with ties sharing a rank."""
-    return with_ranks(totals, group_cols, RANK_COLUMNS, single_task_rows=single_task_rows)
+    return with_ranks(totals, group_cols, RANK_COLUMNS)
 
 
 def with_mean_rank(ranked: DataFrame) -> DataFrame:
@@ -158,8 +121,7 @@ def with_mean_rank(ranked: DataFrame) -> DataFrame:
 
 
 def with_rank_of_the_day(ranked: DataFrame, best_first: bool = False,
-                         group_cols: Sequence[str] = ("ranking_date",),
-                         single_task_rows: int | None = None) -> DataFrame:
+                         group_cols: Sequence[str] = ("ranking_date",)) -> DataFrame:
     """Overall rank from the mean of the four ranks.
 
     By default the largest mean (the weakest channel) gets 1, as the stored
@@ -167,13 +129,4 @@ def with_rank_of_the_day(ranked: DataFrame, best_first: bool = False,
     """
     with_mean = with_mean_rank(ranked)
     return with_rank(with_mean, group_cols, "mean_rank", "rank_of_the_day",
-                     descending=not best_first, single_task_rows=single_task_rows)
-
-
-def rank_value(rows: DataFrame, value: Column | str, out: str,
-               group_cols: Sequence[str] = ("ranking_date",)) -> DataFrame:
-    """Convenience for a single descending rank with NULLs first."""
-    name = value if isinstance(value, str) else "_rank_value"
-    if not isinstance(value, str):
-        rows = rows.withColumn(name, value)
-    return with_rank(rows, group_cols, name, out)
+                     descending=not best_first)
