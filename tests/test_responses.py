@@ -32,41 +32,45 @@ def stats_row(rid, channel, body, ids="", status=200, at=AT):
     return (rid, DAY, at, at, channel, ids, status, body)
 
 
-SEARCH_BODY = json.dumps({"items": [
-    {"id": {"videoId": "video_id_1"}, "snippet": {"title": "Video 1", "publishedAt": "2024-09-28T12:00:00Z",
-                                                  "liveBroadcastContent": "none"}},
-    {"id": {"videoId": "video_id_2"}, "snippet": {"title": "Video 2", "publishedAt": "2024-09-28T12:00:00Z",
-                                                  "liveBroadcastContent": "live"}},
-    {"id": {"playlistId": "p1"}, "snippet": {"title": "a playlist", "publishedAt": "2024-09-28T12:00:00Z"}},
-    {"id": {"videoId": "video_id_3"}, "snippet": {"title": "Video 3", "publishedAt": "2024-09-29T12:00:00Z"}},
-]})
-
-
-def test_search_hits(spark):
-    df = landed(spark, schemas.SEARCH_RESPONSES, [search_row(1, "OLGA1234", SEARCH_BODY),
-                                                  search_row(1, "OLGA1234", SEARCH_BODY)])
-    rows = sorted(responses.read_video_search(df).collect(), key=lambda r: r["item_index"])
-    assert [(r["video_id"], r["title"], r["video_type"], r["item_index"]) for r in rows] == [
-        ("video_id_1", "Video 1", "none", 0), ("video_id_2", "Video 2", "live", 1),
-        ("video_id_3", "Video 3", "none", 3)]
-    assert rows[0]["published_at"] == "2024-09-28T12:00:00Z"
-
-
-def test_channel_counts_stay_text(spark):
-    body = json.dumps({"items": [{"id": "OLGA1234", "snippet": {"title": "OLGA TEST"},
-                                  "statistics": {"subscriberCount": "10000"}}]})
-    rows = responses.read_channels(landed(spark, schemas.CHANNEL_RESPONSES,
-                                          [channel_row(1, "OLGA1234", body)])).collect()
-    assert [(r["channel_name"], r["subscriber_count"]) for r in rows] == [("OLGA TEST", "10000")]
-
-
-def test_statistics_item(spark):
-    body = json.dumps({"items": [{"id": "video_id_1", "statistics": {
-        "viewCount": "1000", "likeCount": "100", "commentCount": "10"}, "contentDetails": {"duration": "PT3M"}}]})
-    rows = responses.read_video_statistics(landed(spark, schemas.STATISTICS_RESPONSES,
-                                                  [stats_row(1, "OLGA1234", body)])).collect()
-    assert [(r["video_id"], r["view_count"], r["like_count"], r["duration_seconds"], r["is_short"])
-            for r in rows] == [("video_id_1", "1000", "100", 180, False)]
+def hit(video, **snippet):
+    return {"id": {"videoId": video}, "snippet": {"title": f"about {video}",
+                                                  "publishedAt": "2024-02-10T08:30:00Z"} | snippet}
+
+
+def test_a_badly_typed_item_loses_only_itself(spark):
+    bodies = [{"items": [hit("kite"), {"id": "plain text", "snippet": {"title": "x"}}]},
+              {"items": [hit("oak", title="Å 🎈 "), hit("elm") | {"snippet": "plain text"}]},
+              {"items": [{"id": {"playlistId": "mix"}}, hit("fern", liveBroadcastContent="upcoming")]}]
+    rows = [search_row(i, "UCsea", json.dumps(b)) for i, b in enumerate(bodies)]
+    df = landed(spark, schemas.SEARCH_RESPONSES, rows + rows[:1])
+    got = {(r["response_id"], r["item_index"], r["video_id"], r["title"], r["video_type"])
+           for r in responses.read_video_search(df).collect()}
+    assert got == {(0, 0, "kite", "about kite", "none"), (1, 0, "oak", "Å 🎈 ", "none"),
+                   (1, 1, "elm", None, "none"), (2, 1, "fern", "about fern", "upcoming")}
+
+
+def test_only_whole_json_objects_are_read(spark):
+    good = json.dumps({"items": [hit("kite")]})
+    bodies = [good, good + " \n", good + " tail", good[:-3], "[1]", '{"items": "text"}', "{}"]
+    df = landed(spark, schemas.SEARCH_RESPONSES, [search_row(i, "UCsea", b) for i, b in enumerate(bodies)])
+    assert {r["response_id"] for r in responses.read_video_search(df).collect()} == {0, 1}
+
+
+def test_later_channel_items_do_not_matter(spark):
+    first = {"id": "UCsea", "snippet": {"title": " Sea "}, "statistics": {"subscriberCount": "012"}}
+    body = json.dumps({"items": [first, {"id": 7, "snippet": [], "statistics": "none"}]})
+    rows = responses.read_channels(landed(spark, schemas.CHANNEL_RESPONSES, [channel_row(4, "UCsea", body)]))
+    assert [(r["channel_name"], r["subscriber_count"]) for r in rows.collect()] == [(" Sea ", "012")]
+
+
+def test_statistics_keep_their_texts(spark):
+    item = {"id": "kite", "statistics": {"viewCount": "n/a", "likeCount": "7"},
+            "contentDetails": {"duration": "P1DT0.9S"}}
+    late = item | {"contentDetails": {"duration": "PT59S\n"}}
+    rows = responses.read_video_statistics(landed(spark, schemas.STATISTICS_RESPONSES, [
+        stats_row(9, "UCsea", json.dumps({"items": [item, late]}))])).collect()
+    assert [(r["view_count"], r["like_count"], r["comment_count"], r["duration_seconds"], r["is_short"])
+            for r in rows] == [("n/a", "7", "0", 86400, False)]
 
 
 def test_pairing_is_by_id_not_position(spark):

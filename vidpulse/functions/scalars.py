@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # At least one number must follow 'P', and a 'T' must be followed by a number.
 DURATION_PATTERN = (
     r"^P(?=\d|T\d)(?:(\d+)W)?(?:(\d+)D)?"
-    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?$"
+    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?\z"
 )
 # Seconds per week, day, hour, minute and second, in the order of the groups above.
 DURATION_UNIT_SECONDS = (604800, 86400, 3600, 60, 1)
@@ -27,7 +27,7 @@ DURATION_UNIT_SECONDS = (604800, 86400, 3600, 60, 1)
 WHOLE_NUMBER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
 # A UTC instant as landed: date, 'T', time, optional fraction, then 'Z'.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 SHORT_VIDEO_SECONDS = 60
 LOOKBACK_DAYS = 7

@@ -48,6 +48,7 @@ def local_session(cores: int | str = "*", app: str = "vidpulse",
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.vidpulse.parsePartitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -2,8 +2,8 @@
 
 A landed row is one HTTP response: its request's run date and channel, its status
 and the raw JSON body.  Bodies are parsed with `from_json` against an explicit
-schema; text that does not parse lands in a corrupt-record column instead of
-failing the job, so every response gets an outcome:
+schema.  A field of the wrong type is null and the rest of its response stays; text that
+does not parse has no items.  Neither fails the job, as every response gets an outcome:
 
 * ``http_error``  - status other than 200, or no body;
 * ``unparseable`` - the body is not a JSON object holding an ``items`` array.
@@ -55,13 +55,15 @@ def parse_responses(responses: DataFrame, item_schema: T.StructType) -> DataFram
         return responses
     doc = F.from_json(F.col("body"), schemas.body_schema(item_schema), JSON_OPTIONS)
     keep = [c for c in responses.columns if c != "body"]
-    parsed = responses.select(*keep, F.col("body").isNull().alias("_no_body"), doc.alias("_doc"))
+    # Text after the object's end is not noticed by the parser, which stops there.
+    closed = F.endswith(F.rtrim(F.col("body"), F.lit(" \t\r\n")), F.lit("}"))
+    # A filter is never moved below a generator, so the parse isn't repeated inside it.
+    parsed = responses.select(*keep, F.col("body").isNull().alias("_no_body"),
+                              closed.alias("_closed"), F.explode(F.array(doc)).alias("_doc"))
     problem = (
         F.when((F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("_no_body"),
                F.lit(HTTP_ERROR))
-        .when(F.col("_doc").isNull()
-              | F.col(f"_doc.{schemas.CORRUPT_COLUMN}").isNotNull()
-              | F.col("_doc.items").isNull(), F.lit(UNPARSEABLE))
+        .when(~F.col("_closed") | F.col("_doc.items").isNull(), F.lit(UNPARSEABLE))
     )
     return parsed.select(*keep, F.col("_doc.items").alias("items"), problem.alias("problem"))
 

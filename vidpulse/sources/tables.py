@@ -24,32 +24,30 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.CHANNEL_WATCHLIST)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing the JSON bodies is the costly step of every reader, and a Parquet file
-    cannot be split finer than its row groups: a few large single-group files would
-    leave most cores idle.  Such a scan is dealt round-robin over the default
-    parallelism.  A wide scan (the normal case with many landed files) is returned
-    as is, so no shuffle is added where the scan already spreads the work.
-    Filters and column pruning still reach the scan below the repartition.
+PARSE_PARTITIONS = "spark.vidpulse.parsePartitions"
+
+
+def spread_bodies(df: DataFrame) -> DataFrame:
+    """Deal landed responses over as many tasks as the session setting
+    ``spark.vidpulse.parsePartitions`` says, before their bodies are parsed.
+
+    It helps where few files with one large row group each would leave cores idle.
+    Unset, the scan's own split stands.  Filters and column pruning still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    n = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(n)) if n else df
 
 
 def read_channel_responses(spark: SparkSession, path: str) -> DataFrame:
-    return spread_narrow_scan(_read(spark, path, schemas.CHANNEL_RESPONSES))
+    return spread_bodies(_read(spark, path, schemas.CHANNEL_RESPONSES))
 
 
 def read_search_responses(spark: SparkSession, path: str) -> DataFrame:
-    return spread_narrow_scan(_read(spark, path, schemas.SEARCH_RESPONSES))
+    return spread_bodies(_read(spark, path, schemas.SEARCH_RESPONSES))
 
 
 def read_statistics_responses(spark: SparkSession, path: str) -> DataFrame:
-    return spread_narrow_scan(_read(spark, path, schemas.STATISTICS_RESPONSES))
+    return spread_bodies(_read(spark, path, schemas.STATISTICS_RESPONSES))
 
 
 def read_video_stats(spark: SparkSession, path: str) -> DataFrame:
