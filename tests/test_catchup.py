@@ -74,6 +74,26 @@ def test_rerunning_a_day_changes_nothing(spark, setting):
     before = _state(wh)
     daily.daily_run(wh, landed, dates[0])
     after = _state(wh)
-    _assert_same({"ranking": after["ranking"], "log": after["log"]},
-                 {"ranking": before["ranking"], "log": before["log"]})
+    _assert_same(after, before)
     assert {r[0] for r in wh.runs().select("run_date").collect()} == {dates[0]}
+
+
+def test_a_missed_day_adds_its_videos_and_keeps_newer_metrics(spark, setting):
+    folder, landed, dates, _ = setting
+    late, newest = dates[5], dates[11]
+    wh = _warehouse(spark, folder)
+    for d in (dates[3], newest):
+        daily.daily_run(wh, landed, d)
+    before = {r["video_id"]: r for r in wh.videos().collect()}
+    daily.replay_daily_runs(wh, landed, [dates[3], late, newest])
+    after = {r["video_id"]: r for r in wh.videos().collect()}
+    assert set(after) > set(before)
+    assert {r["inserted_on"] for v, r in after.items() if v not in before} == {late}
+    assert all(after[v] == r for v, r in before.items() if r["updated_on"] == newest)
+    assert {r[0] for r in wh.runs().select("run_date").collect()} == {dates[3], late, newest}
+
+
+def test_a_missing_stored_table_fails(spark):
+    wh = Warehouse(spark, f"{shared_dir(spark)}/none-{uuid.uuid4().hex}", subscriber_base="/no/such/table")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        wh.subscriber_log()

@@ -13,6 +13,7 @@ run) put their tables in a fresh folder under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +57,8 @@ def _on(df: DataFrame, run_date, col: str = "run_date") -> DataFrame:
     return df.where(F.col(col) == F.lit(str(run_date)).cast("date"))
 
 
-def _warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
-    return Warehouse(spark, new_work_dir(spark, purpose),
+def _warehouse(spark: SparkSession, data_dir: str, purpose: str, root: str | None = None) -> Warehouse:
+    return Warehouse(spark, root or new_work_dir(spark, purpose),
                      video_base=_p(data_dir, "video_history"),
                      subscriber_base=_p(data_dir, "subscriber_history"))
 
@@ -394,16 +395,47 @@ def insert_new_rankings(spark: SparkSession, data_dir: str, stored_date: str = "
 # --- whole runs --------------------------------------------------------------
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: str = LOAD_DATE,
-              job_name: str = JOB_NAME) -> DataFrame:
-    wh = _warehouse(spark, data_dir, "daily_run")
+              job_name: str = JOB_NAME, root: str | None = None) -> DataFrame:
+    """Run one date.  Give the same ``root`` folder every day to go on from the tables that
+    earlier runs left there; without it the run starts from the stored tables."""
+    wh = _warehouse(spark, data_dir, "daily_run", root)
     return daily_plans.daily_run(wh, _landed(spark, data_dir), run_date, job_name)
 
 
 def replay_daily_runs(spark: SparkSession, data_dir: str, job_name: str = JOB_NAME,
-                      chunk_days: int | None = None) -> DataFrame:
-    """Catch up over every landed run date, in order."""
+                      chunk_days: int | None = None, root: str | None = None) -> DataFrame:
+    """Catch up over every landed run date that ``root`` has no finished run of, in order."""
     landed = _landed(spark, data_dir)
     dates = [r["run_date"] for r in
              landed["channel_responses"].select("run_date").distinct().collect()]
-    wh = _warehouse(spark, data_dir, "replay")
+    wh = _warehouse(spark, data_dir, "replay", root)
     return daily_plans.replay_daily_runs(wh, landed, dates, job_name, chunk_days=chunk_days)
+
+
+def backfill_missed_run(spark: SparkSession, data_dir: str,
+                        run_dates: Sequence[str] = ("2024-01-04", "2024-01-14", "2024-01-09"),
+                        job_name: str = JOB_NAME, root: str | None = None) -> DataFrame:
+    """The video table after separate daily runs in the given order, on tables that last from
+    run to run.  A late date adds its videos and leaves newer metrics alone."""
+    root = root or new_work_dir(spark, "backfill")
+    for run_date in run_dates:
+        daily_run(spark, data_dir, run_date, job_name, root)
+    return _warehouse(spark, data_dir, "backfill", root).videos().select(*schemas.VIDEO_COLUMNS)
+
+
+def ranking_history(spark: SparkSession, data_dir: str, first_day: str = "2023-11-16",
+                    last_day: str = "2023-12-31", channel_id: str | None = None) -> DataFrame:
+    """Stored daily rankings of a date range, of one channel or all, each with the rank that
+    the same channel name had the day before and the movement since."""
+    pin_utc(spark)
+    stored = tables.scan_table(spark, _p(data_dir, "channel_ranking"), schemas.CHANNEL_RANKING)
+    if channel_id is not None:
+        stored = stored.where(F.col("channel_id") == channel_id)
+    before = stored.groupBy("channel_id", "channel_name",
+                            F.date_add("ranking_date", 1).alias("ranking_date")).agg(
+        F.min("rank_of_the_day").alias("previous_rank"))
+    return (stored.where(F.col("ranking_date").between(F.lit(first_day).cast("date"),
+                                                       F.lit(last_day).cast("date")))
+            .join(before, ["channel_id", "channel_name", "ranking_date"], "left")
+            .select(*schemas.RANKING_COLUMNS, "previous_rank",
+                    (F.col("rank_of_the_day") - F.col("previous_rank")).alias("rank_change")))

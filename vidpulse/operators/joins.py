@@ -115,13 +115,14 @@ def refresh_video_metrics(videos: DataFrame, stage: DataFrame, run_date, job_nam
                           days: int = 7) -> DataFrame:
     """Every stored row once; rows whose id matches a staged video published in the
     trailing window take its five refreshable metrics (a staged NULL overwrites
-    too), the run date and the job name.  Everything else keeps stored values."""
+    too), the run date and the job name.  Everything else keeps stored values, and so
+    does a row that a later run has updated already."""
     fresh = (stage.where(F.col("published_at") >= window_start(run_date, days))
              .select(F.col("video_id").alias("_f_id"),
                      *[F.col(c).alias(f"_f_{c}") for c in schemas.REFRESHED_COLUMNS]))
     joined = videos.join(fresh, F.col("video_id") == F.col("_f_id"), "left")
-    hit = F.col("_f_id").isNotNull()
     day = F.lit(str(run_date)).cast("date")
+    hit = F.col("_f_id").isNotNull() & (F.col("updated_on").isNull() | (F.col("updated_on") <= day))
     out = []
     for c in schemas.VIDEO_COLUMNS:
         if c in schemas.REFRESHED_COLUMNS:

@@ -83,7 +83,9 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
               .select(F.col("video_id").alias("_e_id"), "_e"))
     rows = videos.select(*schemas.VIDEO_COLUMNS).unionByName(inserted)
     merged = rows.join(latest, F.col("video_id") == F.col("_e_id"), "left")
-    hit = F.col("_e_id").isNotNull()
+    # A row that a later run has updated already keeps its values.
+    hit = F.col("_e_id").isNotNull() & (F.col("updated_on").isNull()
+                                        | (F.col("updated_on") <= F.col("_e.run_date")))
     final_cols = []
     for c in schemas.VIDEO_COLUMNS:
         if c in METRICS:
@@ -106,14 +108,14 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
         (exists_from.isNull() | (d >= exists_from))
         & (F.col("published_at") >= window_start(d, days))))
     row_days = candidates.select(
-        "video_id", "channel_id", "channel_name", *METRICS,
+        "video_id", "channel_id", "channel_name", "updated_on", *METRICS,
         F.explode(day_list).alias("ranking_date"))
 
     need = row_days.select("video_id", "ranking_date").distinct().select(
         "video_id", "ranking_date", F.lit(1).alias("_order"),
         F.lit(None).cast(_event_type(events)).alias("_ev"))
     ev = events.select("video_id", F.col("run_date").alias("ranking_date"), F.lit(0).alias("_order"),
-                       F.struct(*METRICS).alias("_ev"))
+                       F.struct("run_date", *METRICS).alias("_ev"))
     as_of_w = (Window.partitionBy("video_id").orderBy("ranking_date", "_order")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     as_of = (ev.unionByName(need)
@@ -124,7 +126,9 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
     resolved = (row_days.join(as_of, (F.col("video_id") == F.col("_a_id"))
                               & (F.col("ranking_date") == F.col("_a_day")), "left")
                 .select("ranking_date", "video_id", "channel_id", "channel_name",
-                        *[F.when(F.col("_asof").isNotNull(), F.col(f"_asof.{c}"))
+                        *[F.when(F.col("_asof").isNotNull() & (
+                            F.col("updated_on").isNull()
+                            | (F.col("updated_on") <= F.col("_asof.run_date"))), F.col(f"_asof.{c}"))
                           .otherwise(F.col(c)).alias(c) for c in METRICS]))
     rankings = stamp_ranking(ranking_for_days(resolved, log_after), job_name)
     return CatchUp(videos=final_videos, new_snapshots=new_snapshots, rankings=rankings)
@@ -132,7 +136,7 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
 
 def _event_type(events: DataFrame) -> str:
     fields = {f.name: f.dataType for f in events.schema.fields}
-    return "struct<" + ",".join(f"{c}:{fields[c].simpleString()}" for c in METRICS) + ">"
+    return "struct<" + ",".join(f"{c}:{fields[c].simpleString()}" for c in ("run_date", *METRICS)) + ">"
 
 
 def new_rankings(rankings: DataFrame, store: DataFrame, dates: Sequence[dt.date | str]) -> DataFrame:

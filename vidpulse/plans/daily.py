@@ -77,9 +77,8 @@ def replay_daily_runs(warehouse: Warehouse, landed: dict[str, DataFrame],
     writes the video table once per chunk instead of once per day.
     """
     todo = sorted({str(d) for d in run_dates})
-    last = warehouse.last_run()
-    if last is not None:
-        todo = [d for d in todo if d > str(last[0])]
+    done = {str(r["run_date"]) for r in warehouse.runs().select("run_date").distinct().collect()}
+    todo = [d for d in todo if d not in done]
     step = chunk_days or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]

@@ -83,8 +83,3 @@ def build_video_stage(channel_responses: DataFrame, search_responses: DataFrame,
         "is_short",
         engagement_ratio("like_count", "view_count").alias("likes_per_view"),
         engagement_ratio("comment_count", "view_count").alias("comments_per_view"))
-
-
-def stage_for(stage: DataFrame, run_date, date_col: str = "run_date") -> DataFrame:
-    """The staging rows of one run date."""
-    return stage.where(F.col(date_col) == F.lit(str(run_date)).cast("date"))

@@ -52,9 +52,12 @@ class Warehouse:
 
     # --- reads ---------------------------------------------------------------
     def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
+        """One of the job's own tables, or None before its first write."""
         try:
             return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _empty(self, schema: T.StructType) -> DataFrame:
@@ -64,8 +67,9 @@ class Warehouse:
         return self._read(self.path("runs"), RUNS) or self._empty(RUNS)
 
     def last_run(self) -> tuple[dt.date, str] | None:
-        """The latest completed run date and the video version it left."""
-        row = (self.runs().orderBy(F.col("run_date").desc(), F.col("committed_at").desc())
+        """The run date committed last and the video version it left.  After a missed day
+        was made up, that isn't the latest date."""
+        row = (self.runs().orderBy(F.col("committed_at").desc(), F.col("run_date").desc())
                .select("run_date", "video_path").limit(1).collect())
         return (row[0]["run_date"], row[0]["video_path"]) if row else None
 
@@ -77,8 +81,10 @@ class Warehouse:
         return self.spark.read.schema(schemas.VIDEO_STATS).parquet(path)
 
     def _layered(self, base: str | None, name: str, schema: T.StructType) -> DataFrame:
-        parts = [p for p in (self._read(base, schema) if base else None,
-                             self._read(self.path(name), schema)) if p is not None]
+        # A configured base has to exist: taking it for empty would log its rows again.
+        stored = (self.spark.read.schema(schema).parquet(base).select(*schema.fieldNames())
+                  if base else None)
+        parts = [p for p in (stored, self._read(self.path(name), schema)) if p is not None]
         if not parts:
             return self._empty(schema)
         out = parts[0]
