@@ -11,7 +11,7 @@ import pytest
 from vidpulse.session import local_session
 
 TABLES = ("channel_watchlist", "channel_responses", "search_responses", "statistics_responses",
-          "video_history", "subscriber_history", "channel_ranking")
+          "video_history", "subscriber_history", "channel_ranking", "channel_directory")
 
 
 def data_root() -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vidpulse import schemas
 from vidpulse.operators import aggregates, joins, quality, ranking, records
 from vidpulse.plans import daily as daily_plans
-from vidpulse.plans import loads, stage
+from vidpulse.plans import loads, reports, stage
 from vidpulse.plans.ranking import daily_ranking as rank_day
 from vidpulse.plans.warehouse import Warehouse
 from vidpulse.session import materialize, new_work_dir, pin_utc
@@ -53,6 +53,15 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_subscriber_log(spark, _p(data_dir, "subscriber_history"))
 
 
+def _rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return tables.scan_table(spark, _p(data_dir, "channel_ranking"), schemas.CHANNEL_RANKING)
+
+
+def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.scan_table(spark, _p(data_dir, "channel_directory"), schemas.CHANNEL_DIRECTORY)
+
+
 def _on(df: DataFrame, run_date, col: str = "run_date") -> DataFrame:
     return df.where(F.col(col) == F.lit(str(run_date)).cast("date"))
 
@@ -96,9 +105,11 @@ def dedupe_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable responses and items with their reasons, written to a quarantine table."""
     t = _landed(spark, data_dir)
-    return quality.check_required_fields(t["channel_responses"], t["search_responses"],
-                                         t["statistics_responses"])
+    wh = Warehouse(spark, new_work_dir(spark, "rejects"))
+    return wh.quarantine(quality.check_required_fields(
+        t["channel_responses"], t["search_responses"], t["statistics_responses"]), "all")
 
 
 def rejected_responses_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,14 +202,25 @@ def cast_snapshot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.cast_snapshot_fields(subscriber_snapshot(spark, data_dir))
 
 
-def build_subscriber_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def _subscriber_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
     return stage.build_subscriber_stage(t["channel_responses"], t["channel_watchlist"])
 
 
+def build_subscriber_stage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The subscriber staging table of every run date, written under ``root`` (by default a new
+    shared folder) beside a quarantine table of the unusable channel responses."""
+    wh = Warehouse(spark, root or new_work_dir(spark, "subscriber_stage"))
+    t = _landed(spark, data_dir)
+    parsed = wh.parse({"channel_responses": t["channel_responses"]})["channel_responses"]
+    wh.quarantine(quality.channel_rejects(parsed), "channels")
+    return wh.replace("subscriber_stage",
+                      stage.build_subscriber_stage(parsed, t["channel_watchlist"]))
+
+
 def attach_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = read_video_search(spark, data_dir)
-    return joins.attach_channel(hits, build_subscriber_stage(spark, data_dir)).select(
+    return joins.attach_channel(hits, _subscriber_stage(spark, data_dir)).select(
         "response_id", "item_index", "run_date", "channel_id", "channel_name", "video_id")
 
 
@@ -208,12 +230,26 @@ def run_bounds(spark: SparkSession, data_dir: str, run_time: dt.time = dt.time(6
 
 # --- video staging -----------------------------------------------------------
 
-def build_video_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_video_stage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The video staging table of every run date, written under ``root`` (by default a new
+    shared folder) beside a quarantine table of the rejected responses and items."""
+    wh = Warehouse(spark, root or new_work_dir(spark, "video_stage"))
+    return daily_plans.stage_runs(wh, _landed(spark, data_dir), "all")[1]
+
+
+def _video_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
     return stage.build_video_stage(t["channel_responses"], t["search_responses"],
                                    t["statistics_responses"], t["channel_watchlist"])
 
 
+def strict_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Which run dates a strict run would finish: one where a malformed response fails the run.
+    Only finished dates are staged.  `daily_run` takes ``strict`` to run a date that way."""
+    wh = Warehouse(spark, root or new_work_dir(spark, "strict_staging"))
+    return daily_plans.strict_outcomes(wh, _landed(spark, data_dir))
+
+
 def _stage_of(spark: SparkSession, data_dir: str, run_date) -> DataFrame:
     t = _landed(spark, data_dir)
     day = {k: (_on(v, run_date) if k != "channel_watchlist" else v) for k, v in t.items()}
@@ -228,7 +264,7 @@ def _subscriber_stage_of(spark: SparkSession, data_dir: str, run_date) -> DataFr
 
 
 def latest_videos_per_channel(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return aggregates.latest_videos_per_channel(build_video_stage(spark, data_dir), k)
+    return aggregates.latest_videos_per_channel(_video_stage(spark, data_dir), k)
 
 
 def videos_by_date(spark: SparkSession, data_dir: str, run_date: str = LOAD_DATE) -> DataFrame:
@@ -262,8 +298,8 @@ def insert_new_videos(spark: SparkSession, data_dir: str, run_date: str = LOAD_D
 def upsert_videos(spark: SparkSession, data_dir: str, run_date: str = LOAD_DATE,
                   job_name: str = JOB_NAME) -> DataFrame:
     """The merged video table, written to a new location and read back."""
-    merged = loads.upsert_videos(_videos(spark, data_dir), _stage_of(spark, data_dir, run_date),
-                                 run_date, job_name)
+    staged = materialize(_stage_of(spark, data_dir, run_date), "video_stage")
+    merged = loads.upsert_videos(_videos(spark, data_dir), staged, run_date, job_name)
     wh = Warehouse(spark, new_work_dir(spark, "upsert_videos"))
     return spark.read.schema(schemas.VIDEO_STATS).parquet(wh.write_videos(merged, run_date))
 
@@ -395,11 +431,12 @@ def insert_new_rankings(spark: SparkSession, data_dir: str, stored_date: str = "
 # --- whole runs --------------------------------------------------------------
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: str = LOAD_DATE,
-              job_name: str = JOB_NAME, root: str | None = None) -> DataFrame:
+              job_name: str = JOB_NAME, root: str | None = None, strict: bool = False) -> DataFrame:
     """Run one date.  Give the same ``root`` folder every day to go on from the tables that
-    earlier runs left there; without it the run starts from the stored tables."""
+    earlier runs left there; without it the run starts from the stored tables.  With ``strict``,
+    a malformed response fails the run instead of being set aside."""
     wh = _warehouse(spark, data_dir, "daily_run", root)
-    return daily_plans.daily_run(wh, _landed(spark, data_dir), run_date, job_name)
+    return daily_plans.daily_run(wh, _landed(spark, data_dir), run_date, job_name, strict=strict)
 
 
 def replay_daily_runs(spark: SparkSession, data_dir: str, job_name: str = JOB_NAME,
@@ -427,8 +464,7 @@ def ranking_history(spark: SparkSession, data_dir: str, first_day: str = "2023-1
                     last_day: str = "2023-12-31", channel_id: str | None = None) -> DataFrame:
     """Stored daily rankings of a date range, of one channel or all, each with the rank that
     the same channel name had the day before and the movement since."""
-    pin_utc(spark)
-    stored = tables.scan_table(spark, _p(data_dir, "channel_ranking"), schemas.CHANNEL_RANKING)
+    stored = _rankings(spark, data_dir)
     if channel_id is not None:
         stored = stored.where(F.col("channel_id") == channel_id)
     before = stored.groupBy("channel_id", "channel_name",
@@ -439,3 +475,30 @@ def ranking_history(spark: SparkSession, data_dir: str, first_day: str = "2023-1
             .join(before, ["channel_id", "channel_name", "ranking_date"], "left")
             .select(*schemas.RANKING_COLUMNS, "previous_rank",
                     (F.col("rank_of_the_day") - F.col("previous_rank")).alias("rank_change")))
+
+
+# --- reports on channels -----------------------------------------------------
+
+def missed_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked channels that a run date has no usable snapshot for, to fetch them again."""
+    t = _landed(spark, data_dir)
+    return reports.missed_channels(t["channel_responses"], t["channel_watchlist"],
+                                   _directory(spark, data_dir), _subscriber_stage(spark, data_dir))
+
+
+def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes and comments per view of each channel, to choose where to advertise."""
+    return reports.channel_engagement(_videos(spark, data_dir))
+
+
+def video_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, likes and comments each video gained from one run to the next."""
+    return reports.video_growth(_video_stage(spark, data_dir))
+
+
+def channel_trend(spark: SparkSession, data_dir: str, first_day: str = "2023-11-15",
+                  last_day: str = "2024-01-03") -> DataFrame:
+    """Daily subscribers and trailing-window views of each tracked channel, with their change."""
+    return reports.channel_trend(_landed(spark, data_dir)["channel_watchlist"],
+                                 _directory(spark, data_dir), _log(spark, data_dir),
+                                 _rankings(spark, data_dir), first_day, last_day)

@@ -7,7 +7,7 @@ Layout under one root folder (on shared storage):
   it reads; the progress log says which version is current;
 * ``subscriber_log/``, ``channel_ranking/`` - append-only, partitioned by date, on
   top of an optional read-only base table (the history the job started from);
-* ``quarantine/<endpoint>/``  - rejected responses and items of each run;
+* ``quarantine/<dates>/``     - rejected responses and items of each run;
 * ``runs/``                    - progress log: one row per completed run date with the
   video version it produced.
 
@@ -135,9 +135,9 @@ class Warehouse:
     def append_rankings(self, rows: DataFrame) -> None:
         self.append("channel_ranking", rows, "ranking_date", schemas.CHANNEL_RANKING)
 
-    def quarantine(self, rejects: DataFrame, run_dates: list[str]) -> None:
-        tag = "_".join(run_dates[:1] + run_dates[-1:])
-        rejects.write.mode("overwrite").parquet(self.path(f"quarantine/{tag}"))
+    def quarantine(self, rejects: DataFrame, tag: str) -> DataFrame:
+        """Keep a run's rejected responses and items, and read them back."""
+        return self.replace(f"quarantine/{tag}", rejects)
 
     def commit(self, run_dates: list[str], video_path: str, job_name: str) -> None:
         """Record run dates as completed, with the video version they left."""

@@ -167,6 +167,8 @@ AUDIT = [
 
 CHANNEL_RANKING = T.StructType(RANKING.fields + AUDIT)
 
+CHANNEL_DIRECTORY = _struct("channel_id", "channel_name")
+
 REJECTS = T.StructType([
     T.StructField("endpoint", S),
     T.StructField("response_id", T.LongType()),

@@ -148,7 +148,8 @@ def search_items(search_responses: DataFrame) -> DataFrame:
                          "published_after")
 
 
-def _hit_problem() -> Column:
+def hit_problem() -> Column:
+    """Why a video hit ``item`` is rejected, or NULL."""
     snippet = F.col("item.snippet")
     return (F.when(snippet["title"].isNull() | snippet["publishedAt"].isNull(), F.lit(MISSING_FIELD))
             .when(iso_instant(snippet["publishedAt"]).isNull(), F.lit(BAD_TIMESTAMP)))
@@ -172,7 +173,7 @@ def search_hits(search_responses: DataFrame) -> DataFrame:
                     snippet["publishedAt"].alias("published_at"),
                     iso_instant(snippet["publishedAt"]).alias("published_at_ts"),
                     F.coalesce(snippet["liveBroadcastContent"], F.lit("none")).alias("video_type"),
-                    _hit_problem().alias("problem")))
+                    hit_problem().alias("problem")))
 
 
 SEARCH_COLUMNS = ["response_id", "item_index", "run_date", "channel_id", "video_id", "title",
@@ -195,6 +196,13 @@ def combine_batches(search_responses: DataFrame) -> DataFrame:
 
 # --- statistics --------------------------------------------------------------
 
+def statistics_problem() -> Column:
+    """Why a statistics ``item`` that carries a duration is rejected, or NULL."""
+    return (F.when(F.col("item.statistics").isNull(), F.lit(MISSING_FIELD))
+            .when(duration_seconds(F.col("item.contentDetails.duration")).isNull(),
+                  F.lit(BAD_DURATION)))
+
+
 def statistics_items(statistics_responses: DataFrame) -> DataFrame:
     """Items of usable statistics responses that carry a duration, with their
     outcome; copies of a response are kept.
@@ -207,9 +215,6 @@ def statistics_items(statistics_responses: DataFrame) -> DataFrame:
     items = explode_items(parsed, "response_id", "run_date", "requested_at", "channel_id")
     stats = F.col("item.statistics")
     duration = F.col("item.contentDetails.duration")
-    seconds = duration_seconds(duration)
-    problem = (F.when(stats.isNull(), F.lit(MISSING_FIELD))
-               .when(seconds.isNull(), F.lit(BAD_DURATION)))
     return (items.where(duration.isNotNull())
             .select("response_id", "item_index", "run_date", "requested_at", "channel_id",
                     F.col("item.id").alias("video_id"),
@@ -218,8 +223,8 @@ def statistics_items(statistics_responses: DataFrame) -> DataFrame:
                     stats["likeCount"].alias("like_text"),
                     stats["commentCount"].alias("comment_text"),
                     duration.alias("duration"),
-                    seconds.alias("duration_seconds"),
-                    problem.alias("problem")))
+                    duration_seconds(duration).alias("duration_seconds"),
+                    statistics_problem().alias("problem")))
 
 
 def _counter_text(raw: str) -> Column:
