@@ -1,5 +1,4 @@
-"""Reading landed responses: the extractor cases of the original job as landed
-JSON rows, plus malformed and partial responses.  All bodies are made up for
+"""Reading landed responses: whole, malformed and partial ones.  All bodies are made up for
 the tests."""
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 Layout under one root folder (on shared storage):
 
-* ``video_stage/``, ``subscriber_stage/``, ``ranking_stage/`` - replaced by each run;
+* ``video_stage/``, ``subscriber_stage/``, ``ranking_stage/`` - replaced by each run
+  (read the current content with `vidpulse.sources.sinks.read_staging`);
 * ``video_stats/<version>/``   - each merge writes a new version, never over the one
   it reads; the progress log says which version is current;
 * ``subscriber_log/``, ``channel_ranking/`` - append-only, partitioned by date, on
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 from vidpulse import schemas
 from vidpulse.sources.responses import ITEM_SCHEMAS, parse_landed
+from vidpulse.sources.sinks import replace_staging
 
 RUNS = T.StructType([
     T.StructField("run_date", T.DateType()),
@@ -101,9 +103,7 @@ class Warehouse:
     # --- writes --------------------------------------------------------------
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a staging table's content and schema, and read it back."""
-        path = self.path(name)
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return replace_staging(rows, self.path(name))
 
     def parse(self, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Parse the run's landed responses once and keep them as staging tables
