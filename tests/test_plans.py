@@ -49,11 +49,16 @@ def test_one_day_stage_reads_one_day(spark):
     assert "landed_at" not in re.search(r"ReadSchema: (.*)", statistics).group(1)
 
 
-@pytest.mark.parametrize("name", ["build_video_stage", "build_subscriber_stage",
-                                  "check_required_fields", "daily_ranking", "channel_totals",
+@pytest.mark.parametrize("name", ["video_growth", "missed_channels", "channel_trend",
+                                  "rejected_responses_by_day", "daily_ranking", "channel_totals",
                                   "dedupe_landed_responses", "duration_seconds",
                                   "latest_videos_per_channel", "video_id_batches"])
 def test_no_python_evaluation(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_rejects_read_each_landed_table_once(spark):
+    plan = _plan(jobs.rejected_responses_by_day(spark, data_dir("sf0.01")))
+    assert len(_scans(plan)) == 3
