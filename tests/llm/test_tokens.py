@@ -29,7 +29,8 @@ def plain_ids(name: str, texts: list) -> list[list[int]]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_units_give_the_ids_of_whole_texts(name):
     rng = random.Random(5)
-    texts = MIXED + ["".join(rng.choices("ab'. \n\t é1|", k=60)) for _ in range(400)]
+    pieces = [*"abT'. \n\t\u00a0é1|×,<", "'s", "the ", "\u0301", "\u0338", "\u2009", "\x1f", "漢", "İ", "<|endoftext|>"]
+    texts = MIXED + ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(4000)]
     ids, offsets = TextEncoder(tokenizer_file(name)).encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == plain_ids(name, texts)
 

@@ -1,8 +1,8 @@
 """Fast exact encoding of Arrow string arrays with a `tokenizers` vocabulary file.
 
-Pre-tokenisation never joins the end of a word to the white space after it, so a
-text's ids are the ids of its units (white space plus the word that follows) put
-one after another.  Each worker therefore asks the tokenizer only for units it has
+Pre-tokenisation never joins the end of a word to the white space or the punctuation
+after it, so a text's ids are the ids of its units (white space plus the word that
+follows, or punctuation after a word) put one after another.  Each worker therefore asks the tokenizer only for units it has
 not met yet and assembles all texts from those answers with array operations.
 Units are told apart by a 64-bit polynomial hash of their bytes.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.arange(256)
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 _PRINTABLE = (_BYTES > 32) & (_BYTES < 127)
+_LETTER = (_BYTES | 32 >= 97) & (_BYTES | 32 <= 122) & (_BYTES < 128)
+# The apostrophe can join letters to the word before it, as in "it's".
+_MARK = _PRINTABLE & ~_LETTER & ~((_BYTES >= 48) & (_BYTES <= 57)) & (_BYTES != 39)
 _CONTINUATION = _BYTES >= 128
 _TWO_BYTE_LETTER = (_BYTES >= 0xC3) & (_BYTES <= 0xDF)
 
@@ -77,19 +81,35 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def _settled(data: np.ndarray) -> np.ndarray:
+    """Whether white space after each byte would begin a new unit."""
+    out = _PRINTABLE[data]
+    out[1:] |= _CONTINUATION[data[1:]] & _TWO_BYTE_LETTER[data[:-1]]
+    return out
+
+
 class TextEncoder:
     """Encodes texts without special tokens; their strings in a text are ordinary text."""
 
-    SEPARATOR = "<|endoftext|>"
+    UNITS_AT_ONCE = 4096
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-
-        self._plain = Tokenizer.from_file(path)
-        self._plain.encode_special_tokens = True
-        self._split = Tokenizer.from_file(path)
-        self._cut = self._split.token_to_id(self.SEPARATOR)
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True
+        vocabulary = self._tokenizer.get_vocab()
+        tokens, ids = list(vocabulary), list(vocabulary.values())
+        # With a plain byte-level vocabulary each character of a token stands for one byte.
+        self._token_bytes = self._ends_word = None
+        if self._tokenizer.normalizer is None and isinstance(self._tokenizer.pre_tokenizer, ByteLevel):
+            self._token_bytes = np.zeros(max(ids) + 1, np.int64)
+            self._token_bytes[ids] = [len(token) for token in tokens]
+        elif suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word = np.zeros(max(ids) + 1, bool)
+            self._ends_word[ids] = [token.endswith(suffix) for token in tokens]
         self._forget()
 
     def _forget(self) -> None:
@@ -98,22 +118,39 @@ class TextEncoder:
         self._first = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and the number of each."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(found), np.uint32),
+                np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _last_ids(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray | None:
+        """Where the last id of each unit stands among the ids of all units as one text, whose
+        bytes end at ``ends``.  None if the vocabulary doesn't tell."""
+        if self._token_bytes is not None:
+            reached = np.cumsum(self._token_bytes[ids])
+            last = np.searchsorted(reached, ends)
+            return last if reached[-1] == ends[-1] and (reached[last] == ends).all() else None
+        if self._ends_word is not None:
+            # A unit has one word at least, so with as many words as units each has one.
+            last = np.flatnonzero(self._ends_word[ids])
+            return last if len(last) == len(ends) else None
+        return None
+
     def _encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all units end to end, and the number of each."""
-        words = [u.decode("utf-8", "replace") for u in units]
-        odd = self._cut is None or any("<|" in w for w in words)
-        if odd:
-            found = [e.ids for e in self._plain.encode_batch(words, add_special_tokens=False)]
-            return (np.array([i for ids in found for i in ids], np.uint32),
-                    np.array([len(ids) for ids in found], np.int64))
-        texts = [self.SEPARATOR.join(words[i:i + 1000]) for i in range(0, len(words), 1000)]
-        joined: list[int] = []
-        for text in texts:
-            joined += self._split.encode(text, add_special_tokens=False).ids
-            joined.append(self._cut)
-        ids = np.array(joined, np.uint32)
-        cuts = np.flatnonzero(ids == self._cut)
-        return ids[ids != self._cut], np.diff(cuts, prepend=-1) - 1
+        """Ids of all units end to end, and the number of each.
+
+        Units that may follow one another in a text are encoded as one text where its ids
+        can be told apart again, which is quicker.
+        """
+        line = b"".join(units)
+        data, ends = np.frombuffer(line, np.uint8), np.cumsum([len(u) for u in units])
+        if _settled(data)[ends - 1].all() and _SPACE[data[ends[:-1]]].all():
+            ids = self._encode_each([line.decode("utf-8", "replace")])[0]
+            last = self._last_ids(ids, ends)
+            if last is not None:
+                return ids, np.diff(last, prepend=-1)
+        return self._encode_each([u.decode("utf-8", "replace") for u in units])
 
     def _window(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of one window whose units begin at ``starts``, and each unit's number of ids."""
@@ -128,8 +165,15 @@ class TextEncoder:
             if len(self._known) + int(new.sum()) > MAX_CACHED_UNITS and len(self._known):
                 self._forget()
                 new[:] = True
+            # Plain words come first and odd units, such as the first of a text, last, so that
+            # few batches hold units that can't be encoded as one text.
+            example, hashes = example[new], distinct[new]
+            first, last = starts[example], ends[example] - 1
+            joins = _SPACE[data[first]] & _settled(data)[last]
+            others = np.cumsum(~(_LETTER | _CONTINUATION)[data])
+            turn = np.argsort(np.where(joins, others[last] > others[first], 2), kind="stable")
             raw = data.tobytes()
-            self._learn(distinct[new], [raw[starts[i]:ends[i]] for i in example[new]])
+            self._learn(hashes[turn], [raw[starts[i]:ends[i]] for i in example[turn]])
             at = np.searchsorted(self._known, distinct)
         number = self._order[at][which]
         first, count = self._first[number], self._first[number + 1] - self._first[number]
@@ -138,8 +182,11 @@ class TextEncoder:
         return self._ids[np.repeat(first - ahead, count) + np.arange(total)], count
 
     def _learn(self, hashes: np.ndarray, units: list[bytes]) -> None:
-        ids, counts = self._encode_units(units)
-        number = np.arange(len(hashes)) + len(self._first) - 1
+        step = self.UNITS_AT_ONCE
+        found = [self._encode_units(units[i:i + step]) for i in range(0, len(units), step)]
+        ids, counts = (np.concatenate(part) for part in zip(*found))
+        turn = np.argsort(hashes)
+        hashes, number = hashes[turn], turn + len(self._first) - 1
         self._first = np.concatenate([self._first, self._first[-1] + np.cumsum(counts)])
         self._ids = np.concatenate([self._ids, ids])
         at = np.searchsorted(self._known, hashes)
@@ -153,9 +200,7 @@ class TextEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         begins = np.zeros(len(data) + 1, bool)
-        settled = _PRINTABLE[data]
-        settled[1:] |= _CONTINUATION[data[1:]] & _TWO_BYTE_LETTER[data[:-1]]
-        begins[1:-1] = _SPACE[data[1:]] & settled[:-1]
+        begins[1:-1] = _SPACE[data[1:]] & _settled(data)[:-1] | _MARK[data[1:]] & _LETTER[data[:-1]]
         begins[offsets] = True
         starts = np.flatnonzero(begins[:-1])
         ids, counts, i = [], [], 0
