@@ -23,10 +23,10 @@ def reference(texts: list, window: int) -> dict:
     return out
 
 
-def check(spark, texts: list, window: int) -> None:
+def check(spark, texts: list, window: int, **limits) -> None:
     want = reference(texts, window)
-    got = {r[0]: tuple(r[1:]) for r in passages.remove_repeats(documents(spark, texts), window).collect()}
-    assert got == want
+    found = passages.remove_repeats(documents(spark, texts), window, **limits)
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == want
     assert sum(w[1] for w in want.values())
 
 
@@ -46,6 +46,17 @@ def test_few_different_words(spark):
     check(spark, [" ".join(rng.choices("ab", k=rng.randint(0, 60))) for _ in range(60)], 9)
 
 
+def test_phrases_in_very_many_contexts_are_counted_instead_of_indexed(spark):
+    rng = random.Random(4)
+    phrase, passage = words(rng, 12), words(rng, 50)
+    texts = list(ODD)
+    for i in range(120):
+        texts.append(" ".join([words(rng, 30), phrase, words(rng, 30), passage, words(rng, i % 40)]))
+    texts += [texts[20], texts[21] + " end"]
+    for most in (0, 5):
+        check(spark, texts, 35, contexts_per_anchor=most)
+
+
 def test_empty_table(spark):
     assert passages.remove_repeats(documents(spark, ["a"]).limit(0)).collect() == []
 

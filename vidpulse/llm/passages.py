@@ -8,6 +8,10 @@ text around an anchor that occurs once cannot be repeated and go no further.  Th
 dealt to shards by anchor.  Each shard builds a compressed full-text index of its stretches
 and searches every stretch backwards through it, for the first and last window that the
 index holds at least twice.
+
+An anchor can stand in any number of different contexts, such as a phrase that most documents
+use.  What would overfill a shard is not indexed: its windows are counted by a hash of all
+their words, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from vidpulse.llm.tokens import range_hashes, text_bytes
 
 ANCHOR_WORDS = 8
 STRETCHES_PER_SHARD = 10_000
+CONTEXTS_PER_ANCHOR = 10_000
 _BLOCK = 1 << 17
 _PLACE = np.uint64((1 << 20) - 1)
 
@@ -88,22 +93,27 @@ def find_stretches(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(joined, STRETCH)
 
 
-def repeated_spans(texts: pa.Array, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """From which word to which each stretch is repeated (0, 0: nowhere) among all of them.
-
-    A stretch that stands for several equal ones is indexed twice.  All windows of a stretch
-    overlap, so the first and the last repeated one bound the span.
-    """
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each word starts and ends, and each text's number of
+    words.  Words are joined by one space."""
     data, offsets = text_bytes(texts)
     begins = np.zeros(len(data), bool)
     begins[offsets[:-1]] = True
     begins[1:] |= data[:-1] == 32
     starts = np.flatnonzero(begins)
     ends = np.append(starts[1:] - 1, len(data))
-    closing = np.searchsorted(starts, offsets[1:]) - 1
-    ends[closing] = offsets[1:]
+    ends[np.searchsorted(starts, offsets[1:]) - 1] = offsets[1:]
+    return data, starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
+def repeated_spans(texts: pa.Array, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """From which word to which each stretch is repeated (0, 0: nowhere) among all of them.
+
+    A stretch that stands for several equal ones is indexed twice.  All windows of a stretch
+    overlap, so the first and the last repeated one bound the span.
+    """
+    data, starts, ends, sizes = word_places(texts)
     words = np.unique(range_hashes(data, starts, ends), return_inverse=True)[1] + 2
-    sizes = np.diff(np.searchsorted(starts, offsets))
 
     # Each stretch ends in 1, and the whole in 0; neither is ever searched for.
     line = np.insert(words, np.cumsum(sizes), 1)
@@ -142,15 +152,8 @@ def repeated_spans(texts: pa.Array, copies: np.ndarray, window: int) -> tuple[np
     return np.where(some, first - heads, 0), np.where(some, final - heads + window, 0)
 
 
-def find_repeats(docs: DataFrame, found: DataFrame, window: int) -> DataFrame:
-    """anchor, content, begin and stop (words from the stretch's start) of repeated stretches."""
-    kinds = stored(found.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "words")).alias("example")), "kinds")
-    repeated = kinds.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
-    wanted = stored(kinds.join(repeated.select("anchor"), "anchor").select(
-        "anchor", "content", "copies", "example.*"), "wanted")
-    shards = wanted.count() // STRETCHES_PER_SHARD + 1
-
+def cut_out(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """anchor, content, copies and words of each of ``kinds``, read from its example document."""
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for text, own in zip(batch.column(0).cast(pa.binary()), batch.column(1)):
@@ -161,31 +164,75 @@ def find_repeats(docs: DataFrame, found: DataFrame, window: int) -> DataFrame:
                      pa.array([b" ".join(words[a:a + n]) for a, n in zip(begin, size)], pa.binary())],
                     names=["anchor", "content", "copies", "words"])
 
+    by_doc = kinds.groupBy("doc_id").agg(F.collect_list(
+        F.struct("anchor", "content", "copies", "start", "words")).alias("stretches"))
+    return docs.join(by_doc, "doc_id").select("text", "stretches").mapInArrow(
+        cut, "anchor long, content long, copies long, words binary")
+
+
+def search_shards(texts: DataFrame, shards: int, window: int) -> DataFrame:
+    """The repeated stretches among ``texts``, by one full-text index per shard of anchors."""
     def search(table: pa.Table) -> pa.Table:
         begin, stop = repeated_spans(table["words"], table["copies"].to_numpy(), window)
         return pa.table({"anchor": table["anchor"], "content": table["content"],
                          "begin": pa.array(begin), "stop": pa.array(stop)}).filter(pa.array(stop > 0))
 
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(
-        F.struct("anchor", "content", "copies", "start", "words")).alias("stretches"))
-    texts = docs.join(by_doc, "doc_id").select("text", "stretches").mapInArrow(
-        cut, "anchor long, content long, copies long, words binary")
     return texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(
         search, "anchor long, content long, begin long, stop long")
 
 
-def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
+def count_windows(texts: DataFrame, window: int) -> DataFrame:
+    """The same, by counting equal windows."""
+    def split(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            data, starts, ends, sizes = word_places(batch.column(3))
+            each = sizes - window + 1
+            own = np.repeat(np.arange(len(each)), each)
+            at = np.arange(len(own)) - np.repeat(np.cumsum(each) - each, each)
+            first = np.repeat(np.cumsum(sizes) - sizes, each) + at
+            marks = range_hashes(data, starts[first], ends[first + window - 1]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*(column.take(pa.array(own)) for column in batch.columns[:3]), pa.array(at), pa.array(marks)],
+                names=["anchor", "content", "copies", "at", "mark"])
+
+    windows = stored(texts.mapInArrow(
+        split, "anchor long, content long, copies long, at long, mark long"), "windows")
+    repeated = stored(windows.groupBy("mark").agg(F.sum("copies").alias("n")).where("n > 1").select("mark"),
+                      "repeated-windows")
+    return windows.join(repeated, "mark").groupBy("anchor", "content").agg(
+        F.min("at").alias("begin"), (F.max("at") + window).alias("stop"))
+
+
+def find_repeats(docs: DataFrame, found: DataFrame, window: int,
+                 contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
+    """anchor, content, begin and stop (words from the stretch's start) of repeated stretches."""
+    kinds = stored(found.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "words")).alias("example")), "kinds")
+    anchors = stored(kinds.groupBy("anchor").agg(
+        F.sum("copies").alias("n"), F.count("*").alias("contexts")).where("n > 1"), "anchors")
+    wanted = stored(kinds.join(anchors, "anchor").select(
+        "anchor", "content", "copies", "example.*",
+        (F.col("contexts") > contexts_per_anchor).alias("crowded")), "wanted")
+    indexed, counted = wanted.where(~F.col("crowded")), wanted.where("crowded")
+    shards = indexed.count() // STRETCHES_PER_SHARD + 1
+    return search_shards(cut_out(docs, indexed), shards, window).unionByName(
+        count_windows(cut_out(docs, counted), window))
+
+
+def remove_repeats(docs: DataFrame, window: int = 35,
+                   contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text of every document.
 
     Words are runs of anything but ASCII white space.  A word goes if a window over it is
     repeated in the input, in the same document or another.  kept_text has the other words,
     joined by one space.  A null text has no words; rows without doc_id are left out; doc_id
-    must not repeat.  Other columns are ignored.
+    must not repeat.  Other columns are ignored.  ``contexts_per_anchor`` bounds the size of a
+    shard and changes no result.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = stored(find_stretches(docs, window), "stretches")
-    repeats = stored(find_repeats(docs, found, window), "repeats")
+    repeats = stored(find_repeats(docs, found, window, contexts_per_anchor), "repeats")
     spans = found.join(repeats, ["anchor", "content"]).select(
         "doc_id", F.struct((F.col("start") + F.col("begin")).alias("a"),
                            (F.col("start") + F.col("stop")).alias("b")).alias("span")).groupBy(
