@@ -64,7 +64,7 @@ def test_empty_table(spark):
 def test_index_counts_occurrences():
     rng = np.random.default_rng(3)
     text = np.append(rng.integers(1, 5, 400), 0)
-    index, line = FMIndex(text), text.tolist()
+    index, line = FMIndex(text, 6), text.tolist()
     for length in (1, 3, 6):
         for at in range(0, 390, 13):
             low, high = np.array([0]), np.array([index.size])

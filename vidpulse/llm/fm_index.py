@@ -10,22 +10,27 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order, by doubling the sorted prefix length."""
+def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """Start positions of all suffixes in the order of their first ``depth`` symbols at least,
+    by doubling the sorted prefix length."""
     n = len(symbols)
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    length = 1
+    # The first sort takes as many symbols as fit in one number; 0 is past the end.
+    bits = (n + 1).bit_length()
+    length = 63 // bits
+    key = np.zeros(n, np.int64)
+    for ahead in range(length):
+        key <<= bits
+        key[:max(0, n - ahead)] += rank[ahead:] + 1
     while True:
-        after = np.zeros(n, np.int64)
-        after[:n - length] = rank[length:] + 1
-        key = rank * (n + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
         new = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])]) if n else order
-        rank = np.empty(n, np.int64)
-        rank[order] = new
-        if not n or new[-1] == n - 1:
+        if not n or length >= depth or new[-1] == n - 1:
             return order
+        rank[order] = new
+        key = rank * (n + 1)
+        key[:max(0, n - length)] += rank[length:] + 1
         length *= 2
 
 
@@ -44,26 +49,31 @@ class BitVector:
 
 
 class FMIndex:
-    """``symbols`` are whole numbers from 0; end the sequence with a symbol that no search uses."""
+    """``symbols`` are whole numbers from 0; end the sequence with a symbol that no search uses.
+    Matches of up to ``longest`` symbols can be searched for."""
 
-    def __init__(self, symbols: np.ndarray) -> None:
-        last = symbols[suffix_order(symbols) - 1]
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols))])
+    def __init__(self, symbols: np.ndarray, longest: int) -> None:
+        last = symbols[suffix_order(symbols, longest) - 1]
+        count = np.bincount(symbols)
         self.size = len(symbols)
         self.levels: list[tuple[int, BitVector, int]] = []
         for bit in reversed(range(max(1, int(symbols.max(initial=1)).bit_length()))):
             ones = (last >> bit & 1).astype(np.uint8)
             self.levels.append((bit, BitVector(ones), len(ones) - int(ones.sum())))
             last = np.concatenate([last[ones == 0], last[ones == 1]])
+        # From a symbol's place in the last level to that of the suffixes it begins.
+        every = np.arange(len(count))
+        self.shift = np.cumsum(count) - count - self._descend(every, np.zeros(len(count), np.int64))
+
+    def _descend(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where each position of the transform leads in the last level by its symbol's bits."""
+        for bit, ones, zeros in self.levels:
+            found = ones.ones(at)
+            at = np.where((symbol >> bit & 1).astype(bool), zeros + found, at - found)
+        return at
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffix intervals of the matches after putting ``symbol`` in front of each."""
-        n = len(symbol)
-        start, at = np.zeros(n, np.int64), np.concatenate([low, high])
-        for bit, ones, zeros in self.levels:
-            found = ones.ones(np.concatenate([at, start]))
-            right = (symbol >> bit & 1).astype(bool)
-            at = np.where(np.tile(right, 2), zeros + found[:2 * n], at - found[:2 * n])
-            start = np.where(right, zeros + found[2 * n:], start - found[2 * n:])
-        base = self.first[symbol] - start
-        return base + at[:n], base + at[n:]
+        both = np.concatenate([symbol, symbol])
+        at = self._descend(both, np.concatenate([low, high])) + self.shift[both]
+        return at[:len(symbol)], at[len(symbol):]

@@ -119,7 +119,7 @@ def repeated_spans(texts: pa.Array, copies: np.ndarray, window: int) -> tuple[np
     line = np.insert(words, np.cumsum(sizes), 1)
     heads = np.cumsum(sizes + 1) - sizes - 1
     again = np.repeat(copies > 1, sizes + 1)
-    index = FMIndex(np.concatenate([line, line[again], [0]]))
+    index = FMIndex(np.concatenate([line, line[again], [0]]), window)
 
     def held_twice(at: np.ndarray) -> np.ndarray:
         """For the windows that start at ``at`` in ``line``: -1 if they occur twice, else the
