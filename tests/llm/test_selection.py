@@ -69,6 +69,27 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix(docs.limit(0)).collect() == []
 
 
+def test_a_rare_kind_does_not_shrink_the_mix(spark):
+    rng = random.Random(8)
+    docs = documents(spark, [words(rng, 40) for _ in range(6000)]).withColumn(
+        "source", F.when(F.col("doc_id") == 0, "tiny").otherwise(F.col("source")))
+    mixed = mixing.mix(docs, power=0.5)
+    got = mixed.collect()
+    whole = sum(r["tokens"] for r in got)
+    assert abs(sum(r["tokens"] * r["probability"] for r in got) / whole - 0.5) < 1e-3
+    assert abs(sum(r["tokens"] * r["kept"] for r in got) / whole - 0.5) < 0.03
+    assert [r["probability"] for r in got if r["source"] == "tiny"] == [1]
+    found = {(r["kind"], r["name"]): r for r in mixing.shares(mixed, power=0.5).collect()}
+    for column in ("present", "wanted", "reached"):
+        assert all(abs(sum(r[column] for (k, _), r in found.items() if k == kind) - 1) < 1e-9
+                   for kind in ("source", "lang", "topic"))
+    tiny = found["source", "tiny"]
+    assert tiny["present"] < tiny["reached"] < tiny["wanted"]
+    assert all(abs(r["reached"] - r["wanted"]) < 0.04 for r in found.values())
+    everything = mixing.mix(docs, power=0.5, least=1).collect()
+    assert all(r["kept"] for r in everything)
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     rng = random.Random(4)
     texts = ODD + [words(rng, rng.randint(1, 300)) for _ in range(900)] + ["copy of one text"] * 300

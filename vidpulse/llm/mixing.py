@@ -2,7 +2,8 @@
 
 Iterative proportional fitting finds one factor per source, language and topic such that
 the corpus weighted by them has the wanted token shares on all three.  Each document is
-then kept with a probability in proportion to its factors' product.
+then kept with a probability in proportion to its factors' product, cut at 1 where the
+corpus would otherwise shrink too much.
 """
 
 from __future__ import annotations
@@ -106,16 +107,46 @@ def fit(cells: DataFrame, power: float, languages: Mapping[str, float] | None,
     return raked()
 
 
+def _kept_whole_from(fitted: DataFrame, least: float) -> float:
+    """The factor from which on documents are kept whole, all others in proportion to it.
+
+    It is the largest factor, unless less than the share ``least`` of the tokens would stay.
+    Then it is lowered until that share stays (Newton's steps, which never pass the goal).
+    """
+    tokens, factor = F.col("tokens"), F.col("factor")
+    present, wanted, bar, lowest = fitted.agg(
+        F.sum(tokens), F.sum(F.when(factor > 0, tokens)), F.max(factor),
+        F.min(F.when(factor > 0, factor))).first()
+    goal = least * present
+    if goal >= wanted:
+        return lowest
+    while True:
+        full = factor >= F.lit(bar)
+        whole, rest = fitted.agg(F.sum(F.when(full, tokens).otherwise(0)),
+                                 F.sum(F.when(full, 0.0).otherwise(tokens * factor))).first()
+        if whole + rest / bar >= goal * (1 - 1e-6):
+            return bar
+        bar = rest / (goal - whole)
+
+
 def mix(docs: DataFrame, power: float = 0.8, languages: Mapping[str, float] | None = None,
         topics: Mapping[str, float] | None = None, seed: int = 7,
-        tolerance: float = 1e-3, max_rounds: int = 25) -> DataFrame:
+        tolerance: float = 1e-3, max_rounds: int = 25, least: float = 0.5) -> DataFrame:
     """One row per document with its probability of being kept and the decision.
 
     Columns doc_id, source, lang, topic, tokens, probability, kept.  Targets are shares of
     tokens.  A source's target is its present size to ``power``, and so is a language's and a
     topic's unless shares are given.  The most wanted kind of document is kept whole and all
-    others in proportion, so the kept tokens have the target shares, up to chance.  The
-    decision depends on doc_id and ``seed`` only: a rerun keeps the same documents.
+    others in proportion, so the kept tokens have the target shares, up to chance.
+
+    If that would keep less than the share ``least`` of all tokens, that share is kept instead:
+    kinds too rare for their targets are kept whole, and what they fall short of is spread over
+    the others.  So a rare kind never decides how much of a large corpus stays.  `shares` tells
+    how close the result comes to the targets.  Less than ``least`` stays only where the kinds
+    with a target above 0 hold less; they are then kept whole.
+
+    The decision depends on doc_id and ``seed``, given the probability: a rerun keeps the same
+    documents.
 
     A null source or language counts as its own group, a null text as an empty one.  Rows
     without doc_id are left out.  An empty table gives an empty result.  ``docs`` may have a
@@ -132,9 +163,33 @@ def mix(docs: DataFrame, power: float = 0.8, languages: Mapping[str, float] | No
     if cells.isEmpty():
         return slim.select("*", F.lit(0.0).alias("probability"), F.lit(False).alias("kept"))
     fitted = stored(fit(cells, power, languages, topics, tolerance, max_rounds), "factors")
-    most = fitted.agg(F.max("factor")).first()[0]
+    bar = _kept_whole_from(fitted, least)
     return slim.join(fitted.select("source", "lang", "topic",
-                                   (F.col("factor") / F.lit(most)).alias("probability")),
+                                   F.least(F.col("factor") / F.lit(bar), F.lit(1.0)).alias("probability")),
                      ["source", "lang", "topic"]).select(
         "doc_id", "source", "lang", "topic", "tokens", "probability",
         (unit_hash(seed, "doc_id") < F.col("probability")).alias("kept"))
+
+
+def shares(mixed: DataFrame, power: float = 0.8, languages: Mapping[str, float] | None = None,
+           topics: Mapping[str, float] | None = None) -> DataFrame:
+    """How close the result of `mix` comes to the targets, which are given as to `mix`.
+
+    One row per source, language and topic: kind, name and its shares of tokens as ``present``
+    in the corpus, as ``wanted`` and as ``reached`` by the kept documents.
+    """
+    cells = mixed.groupBy("source", "lang", "topic").agg(
+        F.sum("tokens").alias("tokens"), F.sum(F.when(F.col("kept"), F.col("tokens")).otherwise(0)).alias("stay"))
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("name")) for k in ("source", "lang", "topic")])
+    sizes = cells.select(F.inline(kinds), "tokens", "stay").groupBy("kind", "name").agg(
+        F.sum("tokens").alias("tokens"), F.sum("stay").alias("stay"))
+    goal = F.pow(F.col("tokens").cast("double"), F.lit(power))
+    for kind, given in (("lang", languages), ("topic", topics)):
+        if given:
+            goal = F.when(F.col("kind") == kind, F.coalesce(_factor("name", given), F.lit(0.0))).otherwise(goal)
+    sizes = stored(sizes.withColumn("goal", goal), "shares")
+    whole = sizes.groupBy("kind").agg(*[F.sum(c).alias(f"all_{c}") for c in ("tokens", "goal", "stay")])
+    return sizes.join(whole, "kind").select(
+        "kind", "name", (F.col("tokens") / F.col("all_tokens")).alias("present"),
+        (F.col("goal") / F.col("all_goal")).alias("wanted"),
+        F.try_divide("stay", "all_stay").alias("reached"))
