@@ -16,8 +16,14 @@ from vidpulse.llm.jobs import ACCEPTED, held_out, tokenizer_file
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the classifier scores below 0.7."""
+    """Drops documents that the classifier scores below 0.7.
+
+    Without a usable label there is no classifier, so documents can't be judged: an error.
+    """
     model = quality.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
+    if model is None and not docs.isEmpty():
+        raise ValueError("no document has a quality label (0 or 1) outside the held-out quarter, "
+                         "so the quality classifier can't be trained")
     return quality.with_score(docs, model).where(F.col("score") >= ACCEPTED).select(docs.columns)
 
 

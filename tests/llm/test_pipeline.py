@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.rows import ODD, documents, words
 
@@ -32,3 +34,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert mixed < near_copies
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == mixed
+
+
+def test_documents_without_labels_are_not_dropped_silently(spark, tmp_path):
+    docs = documents(spark, ["some text", "another text"])
+    spark.createDataFrame([(0, None), (None, 1), (99, 1)], "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    with pytest.raises(ValueError, match="quality label"):
+        corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
+    assert corpus_pipeline.keep_good_quality(spark, docs.limit(0), str(tmp_path)).collect() == []
