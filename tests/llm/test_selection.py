@@ -90,6 +90,15 @@ def test_a_rare_kind_does_not_shrink_the_mix(spark):
     assert all(r["kept"] for r in everything)
 
 
+def test_documents_without_a_target_stay_in_the_result(spark):
+    docs = documents(spark, [f"text {i}" for i in range(600)]).withColumn(
+        "source", F.when(F.col("lang") == "de", "german").otherwise(F.col("source")))
+    got = mixing.mix(docs, languages={"en": 0.5, "unknown": 0.5}).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(600))
+    assert all((r["probability"], r["kept"]) == (0, False) for r in got if r["lang"] == "de")
+    assert all(r["probability"] > 0 for r in got if r["lang"] != "de")
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     rng = random.Random(4)
     texts = ODD + [words(rng, rng.randint(1, 300)) for _ in range(900)] + ["copy of one text"] * 300

@@ -60,7 +60,8 @@ def _factor(column: str, factors: Mapping[str, float]) -> Column:
 
 def fit(cells: DataFrame, power: float, languages: Mapping[str, float] | None,
         topics: Mapping[str, float] | None, tolerance: float, max_rounds: int) -> DataFrame:
-    """Adds ``factor`` to ``cells`` (source, lang, topic, tokens).
+    """Adds ``factor`` to ``cells`` (source, lang, topic, tokens).  It is 0 where the language or
+    topic has no target.
 
     There may be any number of sources, so their factors stay in Spark: a round rakes the
     sources there and returns only the language by topic table, on which the other two
@@ -85,12 +86,14 @@ def fit(cells: DataFrame, power: float, languages: Mapping[str, float] | None,
         sums = given.groupBy("source").agg(F.sum(F.col("tokens") * F.col("other")).alias("has"))
         own = sums.where("has > 0").join(sources, "source").select(
             "source", (F.col("goal") / F.lit(whole) / F.col("has")).alias("own"))
-        return given.join(own, "source").select(
-            *cells.columns, (F.col("own") * F.col("other")).alias("factor"))
+        return given.join(own, "source", "left").select(
+            *cells.columns, (F.coalesce("own", F.lit(0.0)) * F.col("other")).alias("factor"))
 
     for _ in range(max_rounds):
         table = {(r[0], r[1]): r[2] for r in raked().groupBy("lang", "topic").agg(
             F.sum(F.col("tokens") * F.col("factor"))).collect()}
+        reached = sum(table.values())  # below 1 if a source has only documents without a target
+        table = {k: v / reached for k, v in table.items()}
         off = 0.0
         for goal, factors, axis in ((goal_l, by_lang, 0), (goal_t, by_topic, 1)):
             sizes: dict[str, float] = {}
@@ -148,6 +151,7 @@ def mix(docs: DataFrame, power: float = 0.8, languages: Mapping[str, float] | No
     The decision depends on doc_id and ``seed``, given the probability: a rerun keeps the same
     documents.
 
+    Documents whose language or topic has no target among those given have probability 0.
     A null source or language counts as its own group, a null text as an empty one.  Rows
     without doc_id are left out.  An empty table gives an empty result.  ``docs`` may have a
     ``topic`` column; without one, `topic_of` reads it off the text.
