@@ -149,6 +149,31 @@ def test_classifier_finds_documents_with_a_bad_passage(spark):
     assert quality.with_score(docs.where(F.lit(False)), model).collect() == []
 
 
+def test_classifier_sees_words_and_their_repetition(spark):
+    # Made-up junk: one word over and over.  All words have five small letters.
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    texts = []
+    for i in range(600):
+        n = rng.randint(60, 400)
+        texts.append(" ".join([word()] * n if i % 2 else [word() for _ in range(n)]))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(450)], "doc_id long, quality int")
+    scored = quality.with_score(docs, quality.fit(docs, labels)).where("doc_id >= 450").collect()
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in scored) / len(scored) > 0.95
+
+
+def test_word_features_count_words_and_repetition():
+    rows = ["one two One, two three", "", "...", "\u6f22\u5b57\u6f22", "two"]
+    data = np.frombuffer("".join(rows).encode(), np.uint8)
+    row = np.repeat(np.arange(5), [len(r.encode()) for r in rows])
+    found = quality.word_features(data, row, 5)
+    assert np.allclose(found[:, -2], [2 / 5, 0, 0, 1 / 3, 0]) and np.allclose(found[:, -1], [1 / 4, 0, 0, 0, 0])
+    assert np.allclose((found[:, :-2] ** 2).sum(axis=1), [1, 0, 0, 1, 1])
+    two = found[4, :-2].argmax()
+    assert found[0, two] ** 2 >= 2 / 5 - 1e-9
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(6)
     x, count, y = rng.normal(size=(9, 7)), np.array([2, 4, 3]), np.array([1.0, 0.0, 1.0])

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from vidpulse.llm.tokens import text_bytes
 
 PASSAGE_BYTES = 1024
-#: Kinds of bytes; a passage is described by which kinds follow each other.
+#: Kinds of bytes; a passage is described by which kinds follow each other, by its words and
+#: by how often they repeat.
 KINDS = (b" ", b"\n\r", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
          b".", b",", b"|", b"!?", b"#$%&*+=~^", b"()[]{}<>", b"-_/\\@:;", b"\"'`", bytes(range(0xC0, 0x100)),
          bytes(range(0x80, 0xC0)))
@@ -27,6 +28,48 @@ WIDTH = 16
 _KIND = np.full(256, WIDTH - 1, np.int64)
 for _i, _members in enumerate(KINDS):
     _KIND[list(_members)] = _i
+#: Words are counted by a hash in so many groups.
+WORD_GROUPS = 256
+FEATURES = WIDTH * WIDTH + WORD_GROUPS + 3
+_draw = np.random.default_rng(0)
+#: A letter's and a place's part in a word's hash.  Capitals count as small letters; bytes that
+#: belong to no word count nothing.
+_LETTER = _draw.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+_LETTER[65:91] = _LETTER[97:123]
+_LETTER[[i for i in range(128) if not chr(i).isalnum()]] = 0
+_PLACE = _draw.integers(1, 1 << 63, PASSAGE_BYTES, np.uint64) | np.uint64(1)
+
+
+def _repeated(row: np.ndarray, keys: np.ndarray, rows: int) -> np.ndarray:
+    """The share of each row's keys that the row has had before."""
+    mixed = np.sort((row.astype(np.uint64) << np.uint64(48)) | (keys >> np.uint64(16)))
+    again = mixed[1:][mixed[1:] == mixed[:-1]] >> np.uint64(48)
+    return np.bincount(again.astype(np.int64), minlength=rows) / np.maximum(np.bincount(row, minlength=rows), 1)
+
+
+def word_features(data: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """Of each row's words: roots of the shares of each hash group, then the shares of words and
+    of pairs of words that are repetitions.
+
+    ``row`` is the row of each byte, at most 65,535.  A letter of three or more bytes starts a
+    word, as many scripts with such letters have no spaces.
+    """
+    out = np.zeros((rows, WORD_GROUPS + 2))
+    part = _LETTER[data]
+    first = part > 0
+    first[1:] &= (part[:-1] == 0) | (row[1:] != row[:-1]) | (data[1:] >= 0xE0)
+    at = np.flatnonzero(first)
+    if not len(at):
+        return out
+    place = np.arange(len(data)) - at[np.cumsum(first) - 1]
+    words = np.add.reduceat(part * _PLACE[place % PASSAGE_BYTES], at)
+    of = row[at]
+    groups = np.bincount(of * WORD_GROUPS + (words >> np.uint64(56)).astype(np.int64), minlength=rows * WORD_GROUPS)
+    out[:, :-2] = np.sqrt(groups.reshape(rows, -1) / np.maximum(np.bincount(of, minlength=rows), 1)[:, None])
+    out[:, -2] = _repeated(of, words, rows)
+    pair = of[1:] == of[:-1]
+    out[:, -1] = _repeated(of[1:][pair], (words[:-1] * _PLACE[0] + words[1:])[pair], rows)
+    return out
 
 
 def passages(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -40,20 +83,22 @@ def passages(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     while doc < len(number):
         last = max(doc + 1, int(np.searchsorted(ends, (ends[doc - 1] if doc else 0) + 4096)))
         count = number[doc:last]
-        features = np.zeros((int(count.sum()), WIDTH * WIDTH + 1), np.float32)
+        features = np.zeros((int(count.sum()), FEATURES), np.float32)
         of = np.repeat(np.arange(doc, last), count)
         nth = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
         starts = offsets[of] + nth * PASSAGE_BYTES
         stops = np.minimum(starts + PASSAGE_BYTES, offsets[of + 1])
         for a in range(0, len(of), 2048):
             lengths = stops[a:a + 2048] - starts[a:a + 2048]
-            kinds = _KIND[data[starts[a]:starts[a] + lengths.sum()]]
+            part = data[starts[a]:starts[a] + lengths.sum()]
+            kinds = _KIND[part]
             row = np.repeat(np.arange(len(lengths)), lengths)
             same = row[1:] == row[:-1]
             pairs = np.bincount((row[1:] * WIDTH * WIDTH + kinds[:-1] * WIDTH + kinds[1:])[same],
                                 minlength=len(lengths) * WIDTH * WIDTH)
             shares = pairs.reshape(len(lengths), -1) / np.maximum(lengths - 1, 1)[:, None]
-            features[a:a + 2048, :-1] = np.sqrt(shares)
+            features[a:a + 2048, :WIDTH * WIDTH] = np.sqrt(shares)
+            features[a:a + 2048, WIDTH * WIDTH:-1] = word_features(part, row, len(lengths))
             features[a:a + 2048, -1] = np.log1p(lengths) / 7
         yield doc, features, count
         doc = last
@@ -152,7 +197,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> Attent
     rows.sort(key=lambda r: (r["quality"], bytes(r["features"])))
     if not rows:
         return None
-    return train([(np.frombuffer(r["features"], np.float16).reshape(-1, WIDTH * WIDTH + 1), r["quality"])
+    return train([(np.frombuffer(r["features"], np.float16).reshape(-1, FEATURES), r["quality"])
                   for r in rows])
 
 
