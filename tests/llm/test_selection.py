@@ -163,6 +163,18 @@ def test_classifier_sees_words_and_their_repetition(spark):
     assert sum((r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in scored) / len(scored) > 0.95
 
 
+def test_training_sample_is_bounded_by_passages(spark, monkeypatch):
+    rng = random.Random(10)
+    docs = documents(spark, [None] + [words(rng, 1000) for _ in range(60)] + [words(rng, 40_000)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(62)], "doc_id long, quality int")
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda found: seen.append([len(x) for x, _ in found]))
+    quality.fit(docs, labels)
+    quality.fit(docs, labels, max_passages=100)
+    assert len(seen[0]) == 62 and max(seen[0]) > 100 and min(seen[0]) == 1
+    assert 90 < sum(seen[1]) <= 100
+
+
 def test_word_features_count_words_and_repetition():
     rows = ["one two One, two three", "", "...", "\u6f22\u5b57\u6f22", "two"]
     data = np.frombuffer("".join(rows).encode(), np.uint8)

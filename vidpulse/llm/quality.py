@@ -173,9 +173,27 @@ def train(documents: list[tuple[np.ndarray, int]], rounds: int = 40, batch: int
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> AttentionModel | None:
+def _within(sample: DataFrame, max_passages: int) -> DataFrame:
+    """Rows of ``sample`` (place, text) in the order of place, as many as have ``max_passages``
+    together.  A text that has more by itself is passed over."""
+    number = F.greatest(F.lit(1), F.ceil(F.octet_length("text") / PASSAGE_BYTES))
+    fitting = sample.where(number <= max_passages)
+    room = max_passages
+    for place, n in sorted(tuple(r) for r in fitting.select("place", number).collect()):
+        room -= n
+        if room < 0:
+            return fitting.where(F.col("place") < place)
+    return fitting
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000,
+        max_passages: int = 200_000) -> AttentionModel | None:
     """Trains on at most ``max_documents`` labelled documents, drawn evenly by a hash of doc_id.
 
+    They are whole documents of at most ``max_passages`` passages together, as the features of a
+    passage take 1 KB on the driver.  This bounds only what the model learns from: every text is
+    scored whole.
+
     ``labels`` has doc_id and quality (0 or 1); rows with null in either are ignored.  Without
     any labelled document there is no model.
     """
@@ -191,8 +209,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> Attent
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
               .select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_documents))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
-        F.broadcast(chosen), "doc_id").select("text", "quality").mapInArrow(
+    sample = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
+        F.broadcast(chosen), "doc_id").withColumn("place", F.xxhash64("doc_id"))
+    rows = _within(sample, max_passages).select("text", "quality").mapInArrow(
         describe, "features binary, quality int").collect()
     rows.sort(key=lambda r: (r["quality"], bytes(r["features"])))
     if not rows:
