@@ -90,6 +90,18 @@ def test_a_rare_kind_does_not_shrink_the_mix(spark):
     assert all(r["kept"] for r in everything)
 
 
+def test_mix_counts_real_tokens_where_given(spark):
+    docs = documents(spark, ["four letters"] * 900).withColumn(
+        "tokens", F.when(F.col("doc_id") == 0, None).when(F.col("lang") == "de", 9).otherwise(3))
+    got = mixing.mix(docs, languages={"en": 0.5, "de": 0.5}).collect()
+    assert {r["doc_id"]: r["tokens"] for r in got} == {
+        i: 4 if i == 0 else 9 if i % 3 == 1 else 3 for i in range(900)}
+    sums = Counter()
+    for r in mixing.mix(docs, languages={"en": 0.2, "de": 0.6, "unknown": 0.2}).collect():
+        sums[r["lang"]] += r["tokens"] * r["probability"]
+    assert abs(sums["de"] / sum(sums.values()) - 0.6) < 0.005
+
+
 def test_documents_without_a_target_stay_in_the_result(spark):
     docs = documents(spark, [f"text {i}" for i in range(600)]).withColumn(
         "source", F.when(F.col("lang") == "de", "german").otherwise(F.col("source")))

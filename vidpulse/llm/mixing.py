@@ -154,15 +154,20 @@ def mix(docs: DataFrame, power: float = 0.8, languages: Mapping[str, float] | No
     Documents whose language or topic has no target among those given have probability 0.
     A null source or language counts as its own group, a null text as an empty one.  Rows
     without doc_id are left out.  An empty table gives an empty result.  ``docs`` may have a
-    ``topic`` column; without one, `topic_of` reads it off the text.
+    ``topic`` column; without one, `topic_of` reads it off the text.  It may also have a ``tokens``
+    column with the documents' real token counts; where there is none, `token_estimate` takes
+    its place, which under-counts languages that need more tokens for the same bytes.
     """
     topic = F.col("topic").cast("string") if "topic" in docs.columns else topic_of(F.col("text"))
+    tokens = token_estimate(F.col("text"))
+    if "tokens" in docs.columns:
+        tokens = F.greatest(F.coalesce(F.col("tokens").cast("long"), tokens), F.lit(1))
     slim = stored(docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"),
         F.coalesce(F.col("source").cast("string"), F.lit(OTHER)).alias("source"),
         F.coalesce(F.col("lang").cast("string"), F.lit(OTHER)).alias("lang"),
         F.coalesce(topic, F.lit(OTHER)).alias("topic"),
-        token_estimate(F.col("text")).alias("tokens")), "mix")
+        tokens.alias("tokens")), "mix")
     cells = stored(slim.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "cells")
     if cells.isEmpty():
         return slim.select("*", F.lit(0.0).alias("probability"), F.lit(False).alias("kept"))
