@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import (exact_dedup, mixing, packing, passages, quality, sharding, simhash, token_files,
-                          vector_search)
+from vidpulse.llm import (exact_dedup, mixing, packing, passages, phrases, quality, secret_scan, sharding,
+                          simhash, token_files, vector_search)
 from vidpulse.llm.common import read_table
 from vidpulse.session import new_work_dir
 
@@ -84,3 +84,14 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, sf_dir, "documents"), path,
                                   tokenizer_file("word_bpe_49k.json"))
     return token_files.token_digests(token_files.read_token_files(spark, path))
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document: counts by rule, and where all findings are."""
+    docs = read_table(spark, sf_dir, "documents")
+    return secret_scan.summed_up(secret_scan.find_secrets(docs, secret_scan.fit(docs)))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
