@@ -12,13 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from vidpulse.llm.common import stored
 from vidpulse.llm.tokens import text_bytes
 
 PASSAGE_BYTES = 1024
+#: Passages described at once; the arrays for them take some 80 bytes for each byte of text.
+AT_ONCE = 512
 #: Kinds of bytes; a passage is described by which kinds follow each other, by its words and
 #: by how often they repeat.
 KINDS = (b" ", b"\n\r", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
@@ -88,8 +90,8 @@ def passages(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         nth = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
         starts = offsets[of] + nth * PASSAGE_BYTES
         stops = np.minimum(starts + PASSAGE_BYTES, offsets[of + 1])
-        for a in range(0, len(of), 2048):
-            lengths = stops[a:a + 2048] - starts[a:a + 2048]
+        for a in range(0, len(of), AT_ONCE):
+            lengths = stops[a:a + AT_ONCE] - starts[a:a + AT_ONCE]
             part = data[starts[a]:starts[a] + lengths.sum()]
             kinds = _KIND[part]
             row = np.repeat(np.arange(len(lengths)), lengths)
@@ -97,9 +99,9 @@ def passages(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             pairs = np.bincount((row[1:] * WIDTH * WIDTH + kinds[:-1] * WIDTH + kinds[1:])[same],
                                 minlength=len(lengths) * WIDTH * WIDTH)
             shares = pairs.reshape(len(lengths), -1) / np.maximum(lengths - 1, 1)[:, None]
-            features[a:a + 2048, :WIDTH * WIDTH] = np.sqrt(shares)
-            features[a:a + 2048, WIDTH * WIDTH:-1] = word_features(part, row, len(lengths))
-            features[a:a + 2048, -1] = np.log1p(lengths) / 7
+            features[a:a + AT_ONCE, :WIDTH * WIDTH] = np.sqrt(shares)
+            features[a:a + AT_ONCE, WIDTH * WIDTH:-1] = word_features(part, row, len(lengths))
+            features[a:a + AT_ONCE, -1] = np.log1p(lengths) / 7
         yield doc, features, count
         doc = last
 
@@ -211,7 +213,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000,
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_documents))
     sample = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
         F.broadcast(chosen), "doc_id").withColumn("place", F.xxhash64("doc_id"))
-    rows = _within(sample, max_passages).select("text", "quality").mapInArrow(
+    rows = _within(stored(sample, "labelled"), max_passages).select("text", "quality").mapInArrow(
         describe, "features binary, quality int").collect()
     rows.sort(key=lambda r: (r["quality"], bytes(r["features"])))
     if not rows:
@@ -220,22 +222,23 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000,
                   for r in rows])
 
 
-def with_score(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
-    """All rows and columns of ``docs`` and a score (0 to 1, higher is better) of the whole text.
+def score_of(text: Column, model: AttentionModel | None) -> Column:
+    """The score (0 to 1, higher is better) of each whole text.
 
-    Nothing but the text enters the score.  Empty and null texts are scored as one blank
-    passage.  Without a model every score is 0.5.  A column named score is replaced.
+    Nothing but the text enters the score, and only the text leaves the JVM.  Empty and null
+    texts are scored as one blank passage.  Without a model every score is 0.5.
     """
-    docs = docs.drop("score")
-    text = docs.columns.index("text")
+    if model is None:
+        return F.lit(0.5)
 
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            found = np.full(len(batch), 0.5)
-            if model:
-                for doc, features, count in passages(batch.column(text)):
-                    found[doc:doc + len(count)] = model.forward(features, count)["p"]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)],
-                                             names=[*batch.schema.names, "score"])
-
-    return docs.mapInArrow(batches, T.StructType([*docs.schema, T.StructField("score", T.DoubleType())]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(
+            model.forward(features, count)["p"] for _, features, count in passages(texts))]))
+
+    return score(text.cast("string"))
+
+
+def with_score(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
+    """All rows and columns of ``docs`` and the score of its text, in place of any column score."""
+    return docs.withColumn("score", score_of(F.col("text"), model))
