@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if model is None and not docs.isEmpty():
         raise ValueError("no document has a quality label (0 or 1) outside the held-out quarter, "
                          "so the quality classifier can't be trained")
-    return quality.with_score(docs, model).where(F.col("score") >= ACCEPTED).select(docs.columns)
+    return docs.where(quality.score_of(F.col("text"), model) >= ACCEPTED)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
