@@ -62,3 +62,28 @@ def test_no_python_evaluation(spark, name):
 def test_rejects_read_each_landed_table_once(spark):
     plan = _plan(jobs.rejected_responses_by_day(spark, data_dir("sf0.01")))
     assert len(_scans(plan)) == 3
+
+
+def test_stored_ids_are_reduced_before_any_shuffle(spark):
+    """Looking up which staged videos are new filters the stored table where it lies: no
+    exchange and no distinct reads straight from its scan."""
+    plan = _plan(jobs.insert_new_videos(spark, data_dir("sf0.01")))
+    tree = plan.split("\n\n")[0].splitlines()
+    scan = next(i for i, line in enumerate(tree)
+                if re.search(r"Scan parquet .*\((\d+)\)", line)
+                and re.search(r"\((\d+)\)$", line.strip()).group(1) == _number_of(plan, "video_history"))
+    above = []
+    depth = tree[scan].index("Scan")
+    for line in reversed(tree[:scan]):
+        start = re.search(r"[A-Z]", line)
+        if start and start.start() < depth:
+            above.append(line[start.start():].split(" (")[0])
+            depth = start.start()
+    first_shuffle = next((i for i, node in enumerate(above) if "Exchange" in node or "Aggregate" in node), len(above))
+    assert any(node.startswith("BroadcastHashJoin LeftSemi") for node in above[:first_shuffle]), above
+
+
+def _number_of(plan: str, table: str) -> str:
+    return next(re.match(r"\n?\(?(\d+)\)", block).group(1)
+                for block in re.split(r"\n(?=\(\d+\) )", plan)
+                if "Scan parquet" in block[:40] and f"{table}.parquet" in block)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from vidpulse import jobs, schemas
 from vidpulse.plans.daily import MalformedResponse, stage_runs, strict_outcomes
 from vidpulse.plans.warehouse import Warehouse
-from vidpulse.sources.sinks import read_staging, replace_staging
+from vidpulse.sources.sinks import replace_staging
 from tests.conftest import data_dir
 
 DAYS = [dt.date(2024, 3, d) for d in (1, 2, 3, 4)]
@@ -49,42 +51,50 @@ def made_up_days(spark):
 
 
 def test_strict_outcomes_by_day(spark):
-    root = work_dir()
-    got = strict_outcomes(Warehouse(spark, root), made_up_days(spark)).orderBy("run_date").collect()
+    wh = Warehouse(spark, work_dir())
+    got = strict_outcomes(wh, made_up_days(spark)).orderBy("run_date").collect()
     assert [tuple(r)[1:] for r in got] == [
         ("completed", 0, 1), ("failed", 1, 0), ("completed", 0, 1), ("failed", 1, 0)]
-    staged = read_staging(spark, f"{root}/video_stage", schemas.VIDEO_STAGE)
+    staged = spark.read.parquet(f"{wh.staging}/video_stage")
     assert {r["run_date"] for r in staged.collect()} == {DAYS[0], DAYS[2]}
 
 
 def test_a_strict_run_names_the_fault_and_keeps_the_stage(spark):
-    root = work_dir()
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, work_dir())
     landed = made_up_days(spark)
     stage_runs(wh, landed, "lenient")
-    before = read_staging(spark, f"{root}/video_stage", schemas.VIDEO_STAGE).collect()
+    before = spark.read.parquet(f"{wh.staging}/video_stage").collect()
     assert len(before) == 4
     with pytest.raises(MalformedResponse, match=r"2024-03-02.*search response 20 \(http_error\)"):
         stage_runs(wh, landed, "strict", strict=True)
-    assert read_staging(spark, f"{root}/video_stage", schemas.VIDEO_STAGE).collect() == before
+    assert spark.read.parquet(f"{wh.staging}/video_stage").collect() == before
 
 
 def test_staging_jobs_write_their_tables(spark):
     root = work_dir()
     returned = jobs.build_video_stage(spark, data_dir("odd"), root)
-    stored = read_staging(spark, f"{root}/video_stage", schemas.VIDEO_STAGE)
+    stored = spark.read.parquet(*glob.glob(f"{root}/staging-*/video_stage"))
     assert stored.count() == returned.count() > 0
-    rejects = read_staging(spark, f"{root}/quarantine/all", schemas.REJECTS)
+    rejects = spark.read.parquet(*glob.glob(f"{root}/staging-*/quarantine/all"))
     assert sorted(map(str, rejects.collect())) == sorted(
         map(str, jobs.check_required_fields(spark, data_dir("odd")).collect()))
     other = work_dir()
     jobs.build_subscriber_stage(spark, data_dir("odd"), other)
-    unusable = read_staging(spark, f"{other}/quarantine/channels", schemas.REJECTS)
+    unusable = spark.read.parquet(*glob.glob(f"{other}/staging-*/quarantine/channels"))
     assert unusable.count() == rejects.where("endpoint = 'channels'").count() > 0
 
 
 def test_replacing_a_stage_leaves_only_the_new_rows(spark):
     path = f"{work_dir()}/stage"
     replace_staging(spark.range(5), path)
-    replace_staging(spark.range(7, 9), path)
-    assert sorted(r["id"] for r in read_staging(spark, path, spark.range(1).schema).collect()) == [7, 8]
+    replace_staging(spark.sql("SELECT 7 AS day, 'x' AS name"), path)
+    assert spark.read.parquet(path).columns == ["day", "name"]
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(7, "x")]
+
+
+def test_a_folder_that_others_wrote_is_not_replaced(spark):
+    path = f"{work_dir()}/stage"
+    spark.range(5).write.parquet(path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        replace_staging(spark.range(2), path)
+    assert spark.read.parquet(path).count() == 5

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vidpulse import schemas
 from vidpulse.operators import aggregates, joins, quality, ranking, records
 from vidpulse.plans import daily as daily_plans
-from vidpulse.plans import loads, reports, stage
+from vidpulse.plans import reports, stage
 from vidpulse.plans.ranking import daily_ranking as rank_day
 from vidpulse.plans.warehouse import Warehouse
 from vidpulse.session import materialize, new_work_dir, pin_utc
@@ -285,23 +285,22 @@ def replace_staging(spark: SparkSession, data_dir: str, run_date: str = LOAD_DAT
 
 def refresh_video_metrics(spark: SparkSession, data_dir: str, run_date: str = LOAD_DATE,
                           job_name: str = JOB_NAME) -> DataFrame:
-    return joins.refresh_video_metrics(_videos(spark, data_dir),
-                                       _stage_of(spark, data_dir, run_date), run_date, job_name)
+    staged = materialize(_stage_of(spark, data_dir, run_date), "video_stage")
+    return joins.refresh_video_metrics(_videos(spark, data_dir), staged, run_date, job_name)
 
 
 def insert_new_videos(spark: SparkSession, data_dir: str, run_date: str = LOAD_DATE,
                       job_name: str = JOB_NAME) -> DataFrame:
-    return joins.insert_new_videos(_stage_of(spark, data_dir, run_date),
-                                   _videos(spark, data_dir), run_date, job_name)
+    staged = materialize(_stage_of(spark, data_dir, run_date), "video_stage")
+    return joins.insert_new_videos(staged, _videos(spark, data_dir), run_date, job_name)
 
 
 def upsert_videos(spark: SparkSession, data_dir: str, run_date: str = LOAD_DATE,
                   job_name: str = JOB_NAME) -> DataFrame:
     """The merged video table, written to a new location and read back."""
-    staged = materialize(_stage_of(spark, data_dir, run_date), "video_stage")
-    merged = loads.upsert_videos(_videos(spark, data_dir), staged, run_date, job_name)
-    wh = Warehouse(spark, new_work_dir(spark, "upsert_videos"))
-    return spark.read.schema(schemas.VIDEO_STATS).parquet(wh.write_videos(merged, run_date))
+    wh = _warehouse(spark, data_dir, "upsert_videos")
+    staged = wh.replace("video_stage", _stage_of(spark, data_dir, run_date))
+    return wh.videos(wh.merge_videos(staged, run_date, job_name))
 
 
 # --- subscriber loads --------------------------------------------------------

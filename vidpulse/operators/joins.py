@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse import schemas
 from vidpulse.functions.scalars import window_start
 
 PAIR_KEYS = ["run_date", "channel_id", "video_id"]
+#: A run's staged videos are sent to every task up to this number, some 100 MB of ids and counts.
+BROADCAST_ROWS = 1_000_000
 
 
 def tracked_on(rows: DataFrame, watchlist: DataFrame, date_col: str = "run_date",
@@ -106,23 +108,38 @@ def stamp_audit(stage: DataFrame, run_date, job_name: str) -> DataFrame:
         for c in schemas.VIDEO_COLUMNS])
 
 
+def with_few(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, marked to be sent to every task if it has at most ``most_rows`` rows; beyond that
+    Spark chooses the join.  Counts the rows, so pass a stored table."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def stored_and_staged(videos: DataFrame, stage: DataFrame) -> DataFrame:
+    """The stored rows whose video the stage holds too.  The stage is one run's videos, so the
+    stored table is filtered where it lies, before anything is shuffled."""
+    return videos.join(with_few(stage.select("video_id")), "video_id", "left_semi")
+
+
 def insert_new_videos(stage: DataFrame, videos: DataFrame, run_date, job_name: str) -> DataFrame:
-    """Staged videos whose id is not stored yet, whatever their age, stamped."""
-    return stamp_audit(insert_if_absent(stage, videos, ["video_id"]), run_date, job_name)
+    """Staged videos whose id is not stored yet, whatever their age, stamped.  ``stage`` is read
+    more than once, so pass a stored table."""
+    known = stored_and_staged(videos.select("video_id"), stage)
+    return stamp_audit(stage.join(known, "video_id", "left_anti"), run_date, job_name)
 
 
 def refresh_video_metrics(videos: DataFrame, stage: DataFrame, run_date, job_name: str,
-                          days: int = 7) -> DataFrame:
+                          days: int = 7, later_runs: Sequence[dt.date | str] = ()) -> DataFrame:
     """Every stored row once; rows whose id matches a staged video published in the
     trailing window take its five refreshable metrics (a staged NULL overwrites
     too), the run date and the job name.  Everything else keeps stored values, and so
-    does a row that a later run has updated already."""
-    fresh = (stage.where(F.col("published_at") >= window_start(run_date, days))
-             .select(F.col("video_id").alias("_f_id"),
-                     *[F.col(c).alias(f"_f_{c}") for c in schemas.REFRESHED_COLUMNS]))
+    does a row that one of ``later_runs`` (run dates finished before this one) has updated.
+    ``stage`` is read more than once, so pass a stored table."""
+    fresh = with_few(stage.where(F.col("published_at") >= window_start(run_date, days))
+                     .select(F.col("video_id").alias("_f_id"),
+                             *[F.col(c).alias(f"_f_{c}") for c in schemas.REFRESHED_COLUMNS]))
     joined = videos.join(fresh, F.col("video_id") == F.col("_f_id"), "left")
     day = F.lit(str(run_date)).cast("date")
-    hit = F.col("_f_id").isNotNull() & (F.col("updated_on").isNull() | (F.col("updated_on") <= day))
+    hit = F.col("_f_id").isNotNull() & ~updated_later(day, later_runs)
     out = []
     for c in schemas.VIDEO_COLUMNS:
         if c in schemas.REFRESHED_COLUMNS:
@@ -136,6 +153,12 @@ def refresh_video_metrics(videos: DataFrame, stage: DataFrame, run_date, job_nam
     return joined.select(*out)
 
 
+def updated_later(day: Column, later_runs: Sequence[dt.date | str]) -> Column:
+    """Whether one of ``later_runs`` after ``day`` has updated the row."""
+    runs = [str(d) for d in later_runs]
+    return F.coalesce(F.col("updated_on").isin(runs) & (F.col("updated_on") > day), F.lit(False))
+
+
 def insert_new_snapshots(stage: DataFrame, log: DataFrame, run_date, job_name: str) -> DataFrame:
     """Staged snapshots whose (channel_id, snapshot_date) is not logged yet, stamped."""
     new = insert_if_absent(stage, log, ["channel_id", "snapshot_date"],

@@ -8,12 +8,11 @@ pieces:
 
 1. count the rows per distinct value (map-side combine collapses hot values, such
    as the many channels with zero subscribers);
-2. cut each day's distinct values into ``RANK_BUCKETS`` ranges at approximate
-   quantiles (a bounded array per day);
-3. count rows per range, and take a running sum over at most ``RANK_BUCKETS + 1``
-   ranges per day;
-4. rank inside each range with a window partitioned by (day, range), so each
-   task holds about 1/RANK_BUCKETS of a day's distinct values;
+2. cut the values into fixed ranges, each about 1 % wide, so a day's values spread over
+   some hundred ranges whatever their size;
+3. count rows per range, and take a running sum over the ranges of a day;
+4. rank inside each range with a window partitioned by (day, range), so a task
+   holds only a small part of a day's distinct values;
 5. join the ranks back to the rows by (day, value).
 
 Ties share a rank and leave a gap, like SQL ``RANK``.  A NULL value sorts ahead of
@@ -28,10 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions.scalars import mean_rank
-from vidpulse.session import materialize
 
-RANK_BUCKETS = 256
-QUANTILE_ACCURACY = 20000
+RANGES_PER_DOUBLING = 64
 
 RANK_COLUMNS = {
     "rank_by_views": "total_views",
@@ -41,6 +38,11 @@ RANK_COLUMNS = {
 }
 
 
+def value_range(value: Column) -> Column:
+    """The number of the range that holds ``value``; it never falls as the value rises."""
+    return (F.signum(value) * F.floor(RANGES_PER_DOUBLING * F.log2(1 + F.abs(value.cast("double"))))).cast("int")
+
+
 def value_ranks(values: DataFrame, group_cols: Sequence[str], value: str,
                 descending: bool = True, nulls_first: bool = True) -> DataFrame:
     """Rank of every distinct ``value`` within each group.
@@ -48,29 +50,27 @@ def value_ranks(values: DataFrame, group_cols: Sequence[str], value: str,
     Returns one row per (group, value) with columns ``*group_cols, value, _rank``.
     """
     group_cols = list(group_cols)
-    key = F.col(value) if descending else -F.col(value)
     counts = (values.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_k", key))
-    fractions = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
-    bounds = (counts.where(F.col("_k").isNotNull()).groupBy(*group_cols)
-              .agg(F.percentile_approx("_k", fractions, QUANTILE_ACCURACY).alias("_bounds")))
-    null_bucket = -1 if nulls_first else RANK_BUCKETS
-    ahead = F.size(F.filter(F.col("_bounds"), lambda b: b > F.col("_k")))
-    bucketed = (counts.join(bounds, group_cols, "left")
-                .select(*group_cols, value, "_n", "_k",
-                        F.when(F.col("_k").isNull(), F.lit(null_bucket))
-                        .otherwise(F.coalesce(ahead, F.lit(0))).alias("_bucket")))
-    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    per_bucket = (bucketed.groupBy(*group_cols, "_bucket").agg(F.sum("_n").alias("_bn"))
-                  .select(*group_cols, "_bucket",
-                          F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_before")))
-    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col("_k").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (bucketed.join(per_bucket, [*group_cols, "_bucket"], "inner")
-            .select(*group_cols, value,
-                    (F.lit(1) + F.col("_before")
-                     + F.coalesce(F.sum("_n").over(inside), F.lit(0))).cast("long").alias("_rank")))
+              .withColumn("_range", value_range(F.col(value))))
+
+    def ordered(column: str) -> Column:
+        c = F.col(column)
+        if descending:
+            return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
+        return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+
+    def before(n: str, keys: list[str], order: str) -> Column:
+        w = Window.partitionBy(*keys).orderBy(ordered(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(n).over(w), F.lit(0))
+
+    ranges = counts.groupBy(*group_cols, "_range").agg(F.sum("_n").alias("_rn")).select(
+        *[F.col(g).alias(f"_r_{g}") for g in group_cols], F.col("_range").alias("_r"),
+        before("_rn", group_cols, "_range").alias("_before"))
+    inside = counts.withColumn("_inside", before("_n", [*group_cols, "_range"], value))
+    same = [F.col(g) == F.col(f"_r_{g}") for g in group_cols] + [F.col("_range").eqNullSafe(F.col("_r"))]
+    return inside.join(ranges, same).select(
+        *group_cols, value,
+        (1 + F.col("_before") + F.col("_inside")).cast("long").alias("_rank"))
 
 
 def _join_rank(rows: DataFrame, ranks: DataFrame, group_cols: Sequence[str], value: str,
@@ -91,23 +91,22 @@ def with_rank(rows: DataFrame, group_cols: Sequence[str], value: str, out: str,
 
 def with_ranks(rows: DataFrame, group_cols: Sequence[str], outs: Mapping[str, str],
                descending: bool = True, nulls_first: bool = True) -> DataFrame:
-    """Several descending ranks at once over 64-bit columns (``out -> value``).
+    """Several ranks at once over 64-bit columns (``out -> value``).
 
-    The values are stacked into one (group, metric, value) table and its ranks are stored,
-    so the ranking work runs once for all metrics.
+    The values of all columns are stacked into one table, ranked together, and brought back to
+    one row.  ``rows`` is read twice, so pass a stored table.
     """
     group_cols = list(group_cols)
-    stacked = rows.select(*group_cols, F.explode(F.array(*[
-        F.struct(F.lit(out).alias("_metric"), F.col(v).cast("long").alias("_value"))
-        for out, v in outs.items()])).alias("_s")).select(*group_cols, "_s._metric", "_s._value")
-    ranks = materialize(value_ranks(stacked, [*group_cols, "_metric"], "_value",
-                                    descending=descending, nulls_first=nulls_first), "ranks")
-    out_df = rows
-    for out, v in outs.items():
-        one = (ranks.where(F.col("_metric") == out)
-               .select(*group_cols, F.col("_value").alias(v), "_rank"))
-        out_df = _join_rank(out_df, one, group_cols, v, out)
-    return out_df
+    single = rows.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_id"))
+    stacked = single.select("_id", "_row", F.explode(
+        F.array(*[F.struct(F.lit(out).alias("_metric"), F.col(f"_row.{v}").cast("long").alias("_value"))
+                  for out, v in outs.items()])).alias("_s"))
+    stacked = stacked.select("_id", "_row", *[F.col(f"_row.{g}").alias(g) for g in group_cols], "_s.*")
+    keys = [*group_cols, "_metric"]
+    ranked = _join_rank(stacked, value_ranks(stacked.select(*keys, "_value"), keys, "_value", descending,
+                                             nulls_first), keys, "_value", "_rank")
+    return ranked.groupBy("_id").agg(F.first("_row").alias("_row"), *[
+        F.max(F.when(F.col("_metric") == out, F.col("_rank"))).alias(out) for out in outs]).select("_row.*", *outs)
 
 
 def rank_channels(totals: DataFrame, group_cols: Sequence[str] = ("ranking_date",)) -> DataFrame:

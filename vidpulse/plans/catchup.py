@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from vidpulse import schemas
 from vidpulse.functions.scalars import window_start
-from vidpulse.operators.joins import insert_if_absent, stamp_ranking
+from vidpulse.operators.joins import (insert_if_absent, stamp_ranking, stored_and_staged,
+                                      updated_later)
 from vidpulse.plans.ranking import ranking_for_days
 
 METRICS = list(schemas.REFRESHED_COLUMNS)
@@ -49,8 +50,9 @@ def _dates(dates: Sequence[dt.date | str]) -> list[str]:
 
 def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFrame,
              subscriber_stage: DataFrame, dates: Sequence[dt.date | str], job_name: str,
-             days: int = 7) -> CatchUp:
-    """The outcome of running the daily job for each of ``dates`` in order."""
+             days: int = 7, done: Sequence[dt.date | str] = ()) -> CatchUp:
+    """The outcome of running the daily job for each of ``dates`` in order.  What the runs of
+    ``done``, finished before, have updated is newer than any earlier date's metrics."""
     ds = _dates(dates)
     date_lits = [F.lit(d).cast("date") for d in ds]
     in_dates = F.col("run_date").isin(ds)
@@ -66,7 +68,7 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
 
     # --- video events: refreshes and first inserts ------------------------------
     stage = video_stage.where(in_dates)
-    known = videos.select("video_id").distinct().withColumn("_known", F.lit(True))
+    known = stored_and_staged(videos.select("video_id"), stage).distinct().withColumn("_known", F.lit(True))
     staged = (stage.join(known, "video_id", "left")
               .withColumn("_known", F.coalesce("_known", F.lit(False)))
               .withColumn("_first", F.min("run_date").over(Window.partitionBy("video_id"))))
@@ -83,9 +85,7 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
               .select(F.col("video_id").alias("_e_id"), "_e"))
     rows = videos.select(*schemas.VIDEO_COLUMNS).unionByName(inserted)
     merged = rows.join(latest, F.col("video_id") == F.col("_e_id"), "left")
-    # A row that a later run has updated already keeps its values.
-    hit = F.col("_e_id").isNotNull() & (F.col("updated_on").isNull()
-                                        | (F.col("updated_on") <= F.col("_e.run_date")))
+    hit = F.col("_e_id").isNotNull() & ~updated_later(F.col("_e.run_date"), done)
     final_cols = []
     for c in schemas.VIDEO_COLUMNS:
         if c in METRICS:
@@ -126,10 +126,8 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
     resolved = (row_days.join(as_of, (F.col("video_id") == F.col("_a_id"))
                               & (F.col("ranking_date") == F.col("_a_day")), "left")
                 .select("ranking_date", "video_id", "channel_id", "channel_name",
-                        *[F.when(F.col("_asof").isNotNull() & (
-                            F.col("updated_on").isNull()
-                            | (F.col("updated_on") <= F.col("_asof.run_date"))), F.col(f"_asof.{c}"))
-                          .otherwise(F.col(c)).alias(c) for c in METRICS]))
+                        *[F.when(F.col("_asof").isNotNull() & ~updated_later(F.col("_asof.run_date"), done),
+                                 F.col(f"_asof.{c}")).otherwise(F.col(c)).alias(c) for c in METRICS]))
     rankings = stamp_ranking(ranking_for_days(resolved, log_after), job_name)
     return CatchUp(videos=final_videos, new_snapshots=new_snapshots, rankings=rankings)
 

@@ -8,11 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse import schemas
 from vidpulse.operators.joins import insert_new_rankings, stamp_ranking
 from vidpulse.operators.quality import check_required_fields, lasting_faults
 from vidpulse.plans.catchup import new_rankings, run_days
-from vidpulse.plans.loads import upsert_videos
 from vidpulse.operators.joins import insert_new_snapshots
 from vidpulse.plans.ranking import daily_ranking
 from vidpulse.plans.stage import build_subscriber_stage, build_video_stage
@@ -92,7 +90,8 @@ def daily_run(warehouse: Warehouse, landed: dict[str, DataFrame], run_date: dt.d
     """Run the daily job for one date and return the ranking rows stored for it.
 
     In order: stage the day's responses (and quarantine rejects), merge the video
-    stage into a new version of the video table, append new snapshots to the
+    stage into a new version of the video table (if another run has added one meanwhile, this
+    run fails here with `ConcurrentRun` and has stored nothing), append new snapshots to the
     subscriber log, replace the ranking staging table with the day's ranking of
     the loaded state, append unseen ranking rows, and record the date as done.
     Every step can be repeated, so rerunning a date after a stop is safe.  With ``strict``, a
@@ -101,18 +100,16 @@ def daily_run(warehouse: Warehouse, landed: dict[str, DataFrame], run_date: dt.d
     r = str(run_date)
     subs_stage, video_stage = stage_runs(warehouse, _landed_for(landed, [r]), r, strict)
 
-    videos = warehouse.videos()
-    video_path = warehouse.write_videos(upsert_videos(videos, video_stage, r, job_name, days), r)
+    months = warehouse.merge_videos(video_stage, r, job_name, days)
 
     warehouse.append_snapshots(insert_new_snapshots(subs_stage, warehouse.subscriber_log(), r,
                                                     job_name))
 
-    loaded = warehouse.spark.read.schema(schemas.VIDEO_STATS).parquet(video_path)
-    ranking = warehouse.replace("ranking_stage",
-                                daily_ranking(loaded, warehouse.subscriber_log(), r, days=days))
+    ranking = warehouse.replace("ranking_stage", daily_ranking(
+        warehouse.videos(months), warehouse.subscriber_log(), r, days=days))
     store = warehouse.ranking_store()
     warehouse.append_rankings(insert_new_rankings(stamp_ranking(ranking, job_name), store, [r]))
-    warehouse.commit([r], video_path, job_name)
+    warehouse.finish([r], job_name)
     return warehouse.ranking_store().where(F.col("ranking_date") == F.lit(r).cast("date"))
 
 
@@ -128,18 +125,20 @@ def replay_daily_runs(warehouse: Warehouse, landed: dict[str, DataFrame],
     writes the video table once per chunk instead of once per day.
     """
     todo = sorted({str(d) for d in run_dates})
-    done = {str(r["run_date"]) for r in warehouse.runs().select("run_date").distinct().collect()}
+    done = {str(d) for d in warehouse.run_dates()}
     todo = [d for d in todo if d not in done]
     step = chunk_days or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
         subs_stage, video_stage = stage_runs(warehouse, _landed_for(landed, chunk),
                                              f"{chunk[0]}_{chunk[-1]}")
-        outcome = run_days(warehouse.videos(), warehouse.subscriber_log(), video_stage,
-                           subs_stage, chunk, job_name, days)
-        video_path = warehouse.write_videos(outcome.videos, chunk[-1])
+        number, months = warehouse.version()
+        outcome = run_days(warehouse.videos(months), warehouse.subscriber_log(), video_stage,
+                           subs_stage, chunk, job_name, days, done)
+        warehouse.add_version(number, warehouse.write_months(outcome.videos))
         warehouse.append_snapshots(outcome.new_snapshots)
         ranking = warehouse.replace("ranking_stage", outcome.rankings)
         warehouse.append_rankings(new_rankings(ranking, warehouse.ranking_store(), chunk))
-        warehouse.commit(chunk, video_path, job_name)
+        warehouse.finish(chunk, job_name)
+        done |= set(chunk)
     return warehouse.ranking_store()

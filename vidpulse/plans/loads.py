@@ -8,6 +8,9 @@ Spark cannot overwrite a Parquet folder that the same plan reads.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from vidpulse import schemas
@@ -19,11 +22,11 @@ from vidpulse.operators.joins import (
 
 
 def upsert_videos(videos: DataFrame, stage: DataFrame, run_date, job_name: str,
-                  days: int = 7) -> DataFrame:
+                  days: int = 7, later_runs: Sequence[dt.date | str] = ()) -> DataFrame:
     """The whole video table after merging one run's stage: recent videos' metrics
     refreshed, unseen videos inserted (whatever their age), nothing deleted.
     Merging the same stage into the result again changes nothing."""
-    refreshed = refresh_video_metrics(videos, stage, run_date, job_name, days)
+    refreshed = refresh_video_metrics(videos, stage, run_date, job_name, days, later_runs)
     inserted = insert_new_videos(stage, videos, run_date, job_name)
     return refreshed.unionByName(inserted).select(*schemas.VIDEO_COLUMNS)
 

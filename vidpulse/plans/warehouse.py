@@ -2,15 +2,14 @@
 
 Layout under one root folder (on shared storage):
 
-* ``video_stage/``, ``subscriber_stage/``, ``ranking_stage/`` - replaced by each run
-  (read the current content with `vidpulse.sources.sinks.read_staging`);
-* ``video_stats/<version>/``   - each merge writes a new version, never over the one
-  it reads; the progress log says which version is current;
+* ``staging-<run>/``     - the staging tables of one run, and its rejected responses and items;
+* ``video_stats/<write>/publish_month=<month>/`` - the video table.  A run writes only the
+  months that it changes, to a new folder, and leaves the files of all others alone;
+* ``video_versions/``    - one small file for each version of the video table: which folder holds
+  each month.  Two runs can't both add the next version, so neither loses the other's videos;
 * ``subscriber_log/``, ``channel_ranking/`` - append-only, partitioned by date, on
   top of an optional read-only base table (the history the job started from);
-* ``quarantine/<dates>/``     - rejected responses and items of each run;
-* ``runs/``                    - progress log: one row per completed run date with the
-  video version it produced.
+* ``runs/``              - progress log: one row per completed run date.
 
 Every write is either to a new folder or an append of rows that an anti join has
 checked against what is stored, so rerunning a date after a stop at any point
@@ -20,26 +19,44 @@ leaves the same tables as one clean run.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidpulse import schemas
+from vidpulse.operators.joins import insert_new_videos, refresh_video_metrics, stored_and_staged
 from vidpulse.sources.responses import ITEM_SCHEMAS, parse_landed
 from vidpulse.sources.sinks import replace_staging
 
 RUNS = T.StructType([
     T.StructField("run_date", T.DateType()),
-    T.StructField("video_path", T.StringType()),
+    T.StructField("staging", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("job_name", T.StringType()),
 ])
 
 
+VERSIONS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("months", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+def publish_month() -> Column:
+    return F.coalesce(F.date_format("published_at", "yyyy-MM"), F.lit("none"))
+
+
+class ConcurrentRun(RuntimeError):
+    """Another run changed the video table first; nothing of this one was stored.  Run it again."""
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -48,6 +65,9 @@ class Warehouse:
     subscriber_base: str | None = None
     ranking_base: str | None = None
 
+    def __post_init__(self) -> None:
+        self.staging = self.path(f"staging-{uuid.uuid4().hex}")
+
     # --- paths ---------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -68,19 +88,28 @@ class Warehouse:
     def runs(self) -> DataFrame:
         return self._read(self.path("runs"), RUNS) or self._empty(RUNS)
 
-    def last_run(self) -> tuple[dt.date, str] | None:
-        """The run date committed last and the video version it left.  After a missed day
-        was made up, that isn't the latest date."""
-        row = (self.runs().orderBy(F.col("committed_at").desc(), F.col("run_date").desc())
-               .select("run_date", "video_path").limit(1).collect())
-        return (row[0]["run_date"], row[0]["video_path"]) if row else None
-
-    def videos(self) -> DataFrame:
-        last = self.last_run()
-        path = last[1] if last else self.video_base
-        if path is None:
+    def run_dates(self) -> list[dt.date]:
+        """The completed run dates."""
+        return [r["run_date"] for r in self.runs().select("run_date").distinct().collect()]
+
+    def version(self) -> tuple[int, dict[str, str]]:
+        """The number of the video table's current version and the folder of each month."""
+        try:
+            row = (self.spark.read.schema(VERSIONS).json(self.path("video_versions"))
+                   .orderBy(F.col("version").desc()).first())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            row = None
+        return (row["version"], row["months"]) if row else (0, {})
+
+    def videos(self, months: dict[str, str] | None = None) -> DataFrame:
+        """The video table, or only the given month folders of it."""
+        months = self.version()[1] if months is None else months
+        paths = sorted(months.values()) or ([self.video_base] if self.video_base else [])
+        if not paths:
             return self._empty(schemas.VIDEO_STATS)
-        return self.spark.read.schema(schemas.VIDEO_STATS).parquet(path)
+        return self.spark.read.schema(schemas.VIDEO_STATS).parquet(*paths)
 
     def _layered(self, base: str | None, name: str, schema: T.StructType) -> DataFrame:
         # A configured base has to exist: taking it for empty would log its rows again.
@@ -102,8 +131,8 @@ class Warehouse:
 
     # --- writes --------------------------------------------------------------
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a staging table's content and schema, and read it back."""
-        return replace_staging(rows, self.path(name))
+        """Replace one of this run's staging tables, content and schema, and read it back."""
+        return replace_staging(rows, f"{self.staging}/{name}")
 
     def parse(self, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Parse the run's landed responses once and keep them as staging tables
@@ -113,16 +142,61 @@ class Warehouse:
         return {name: (self.replace(f"parsed_{name}", df) if name in ITEM_SCHEMAS else df)
                 for name, df in parsed.items()}
 
-    def write_videos(self, videos: DataFrame, tag: str) -> str:
-        """Write a new version of the video table and return its path.
+    def write_months(self, videos: DataFrame) -> dict[str, str]:
+        """Write video rows to a new folder for each publish month; return the folders.
 
         Rows are sorted by publish time inside each file, so the trailing-window
         filter of later reads skips row groups by their min/max statistics.
         """
-        path = self.path(f"video_stats/{tag}-{uuid.uuid4().hex[:12]}")
-        (videos.select(*schemas.VIDEO_COLUMNS).sortWithinPartitions("published_at")
-         .write.mode("errorifexists").parquet(path))
-        return path
+        path = self.path(f"video_stats/{uuid.uuid4().hex}")
+        (videos.select(*schemas.VIDEO_COLUMNS).withColumn("publish_month", publish_month())
+         .hint("rebalance", "publish_month").sortWithinPartitions("publish_month", "published_at")
+         .write.partitionBy("publish_month").parquet(path))
+        written = self.spark.read.parquet(path).select(F.col("publish_month").cast("string")).distinct()
+        return {r[0]: f"{path}/publish_month={r[0]}" for r in written.collect()}
+
+    def merge_videos(self, stage: DataFrame, run_date, job_name: str, days: int = 7) -> dict[str, str]:
+        """Merge a run's stored video stage into the video table as its next version, and return
+        the months' folders.  Only months that hold a staged video, stored or new, are written."""
+        number, months = self.version()
+        stored = self.videos(months)
+        later = [d for d in self.run_dates() if str(d) > str(run_date)]
+        touched, old = None, stored
+        if months:
+            known = stored_and_staged(stored.select("video_id", "published_at"), stage)
+            new = stage.select("video_id", "published_at")
+            touched = {r[0] for r in known.union(new).select(publish_month()).distinct().collect()}
+            old = (self.videos({m: path for m, path in months.items() if m in touched})
+                   if touched & months.keys() else self._empty(schemas.VIDEO_STATS))
+        merged = refresh_video_metrics(old, stage, run_date, job_name, days, later).unionByName(
+            insert_new_videos(stage, old, run_date, job_name))
+        return self.add_version(number, {**months, **self.write_months(merged)})
+
+    def add_version(self, after: int, months: dict[str, str]) -> dict[str, str]:
+        """Make ``months`` the video table, unless it has changed since version ``after``."""
+        number = after + 1
+        while not self._write_new(f"video_versions/{number:09d}.json",
+                                  json.dumps({"version": number, "months": months})):
+            # A file without content is left of a run that died on writing it, if it stays so.
+            time.sleep(2)
+            if self.version()[0] > after:
+                raise ConcurrentRun(f"the video table has had version {self.version()[0]} since this run "
+                                    f"started from version {after}; run it again")
+            number += 1
+        return months
+
+    def _write_new(self, name: str, text: str) -> bool:
+        """Write a small file that doesn't exist yet; of two writers only one succeeds."""
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        try:
+            out = file.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(file, False)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+            return False
+        out.write(bytearray(text.encode()))
+        out.close()
+        return True
 
     def append(self, name: str, rows: DataFrame, partition_col: str,
                schema: T.StructType) -> None:
@@ -139,9 +213,9 @@ class Warehouse:
         """Keep a run's rejected responses and items, and read them back."""
         return self.replace(f"quarantine/{tag}", rejects)
 
-    def commit(self, run_dates: list[str], video_path: str, job_name: str) -> None:
-        """Record run dates as completed, with the video version they left."""
+    def finish(self, run_dates: list[str], job_name: str) -> None:
+        """Record run dates as completed, with the staging tables of their run."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(dt.date.fromisoformat(d), video_path, now, job_name) for d in run_dates]
+        rows = [(dt.date.fromisoformat(d), self.staging, now, job_name) for d in run_dates]
         self.spark.createDataFrame(rows, RUNS).coalesce(1).write.mode("append").parquet(
             self.path("runs"))

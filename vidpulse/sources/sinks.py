@@ -1,42 +1,29 @@
 """Writing staging and stored tables.
 
-Staging tables are replaced whole (content and schema) by writing a new version beside the
-older ones, which stay readable until someone clears them; stored daily tables are appended to,
-partitioned by date so that later reads of one day prune to its folder.  Nothing stored is
-removed or written over.
+A staging table is replaced whole, content and schema, in the folder that holds it.  Only a
+folder that this process has written itself is ever written over: each run stages in a folder of
+its own (`vidpulse.plans.warehouse`).  Stored daily tables are appended to, partitioned by
+date so that later reads of one day prune to its folder.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-VERSION = T.StructField("version", T.StringType())
-
-
-def new_version() -> str:
-    """A name that sorts after those given out before."""
-    now = dt.datetime.now(dt.timezone.utc)
-    return f"{now:%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+_written: set[str] = set()
 
 
 def replace_staging(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the staging table at ``path`` and read them back."""
-    version = f"{path}/version={new_version()}"
-    rows.write.mode("errorifexists").parquet(version)
-    return rows.sparkSession.read.schema(rows.schema).parquet(version)
-
-
-def read_staging(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The content of the staging table at ``path`` as last replaced."""
-    rows = spark.read.schema(T.StructType([*schema.fields, VERSION])).parquet(path)
-    latest = rows.agg(F.max("version")).first()[0]
-    return rows.where(F.col("version") == latest).select(*schema.fieldNames())
+    """Make ``rows`` all that the staging table at ``path`` holds, and read them back.
+
+    Fails if the folder has content that this process didn't write.
+    """
+    path = path.rstrip("/")
+    rows.write.mode("overwrite" if path in _written else "errorifexists").parquet(path)
+    _written.add(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_query(rows: DataFrame, path: str) -> DataFrame:
