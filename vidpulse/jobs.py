@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vidpulse import schemas
 from vidpulse.operators import aggregates, joins, quality, ranking, records
 from vidpulse.plans import daily as daily_plans
-from vidpulse.plans import reports, stage
+from vidpulse.plans import outlook, reports, stage
 from vidpulse.plans.ranking import daily_ranking as rank_day
 from vidpulse.plans.warehouse import Warehouse
 from vidpulse.session import materialize, new_work_dir, pin_utc
@@ -501,3 +501,42 @@ def channel_trend(spark: SparkSession, data_dir: str, first_day: str = "2023-11-
     return reports.channel_trend(_landed(spark, data_dir)["channel_watchlist"],
                                  _directory(spark, data_dir), _log(spark, data_dir),
                                  _rankings(spark, data_dir), first_day, last_day)
+
+
+def lost_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos that each run's searches found but its stage lacks, with the reason, to fetch them
+    again."""
+    wh = Warehouse(spark, new_work_dir(spark, "lost_videos"))
+    parsed = wh.parse(_landed(spark, data_dir))
+    search, statistics, watchlist = (parsed[n] for n in ("search_responses", "statistics_responses",
+                                                         "channel_watchlist"))
+    subscribers = wh.replace("subscriber_stage", stage.build_subscriber_stage(parsed["channel_responses"], watchlist))
+    videos = wh.replace("video_stage", stage.build_video_stage(parsed["channel_responses"], search, statistics,
+                                                               watchlist, subscriber_stage=subscribers))
+    return outlook.lost_videos(search, statistics, watchlist, subscribers, videos)
+
+
+def channel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's names and when each was valid, to follow renamed channels."""
+    return outlook.channel_name_history(_log(spark, data_dir), _subscriber_stage(spark, data_dir))
+
+
+def projected_week_views(spark: SparkSession, data_dir: str, run_date: str = "2024-02-29") -> DataFrame:
+    """The first-week views that a run's young videos are heading for, to place advertising early."""
+    return outlook.projected_week_views(build_video_stage(spark, data_dir), run_date)
+
+
+def expected_reach(spark: SparkSession, data_dir: str, run_date: str = RANKING_DATE) -> DataFrame:
+    """The first-week views to expect of a channel's next video, by format."""
+    return outlook.expected_reach(_videos(spark, data_dir), run_date)
+
+
+# --- repair ------------------------------------------------------------------
+
+def repair_stored_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the stored tables again with one row per video and one per channel and day, and return
+    the videos.  ``root`` must be a folder without tables; daily runs can go on from there."""
+    wh = Warehouse(spark, root or new_work_dir(spark, "repaired"))
+    months = wh.add_version(0, wh.write_months(outlook.one_row_per_video(_videos(spark, data_dir))))
+    wh.append_snapshots(outlook.one_row_per_snapshot(_log(spark, data_dir)))
+    return wh.videos(months)
