@@ -7,8 +7,9 @@ sorting their coordinates.  Frequent pairs then get numbers of their own, the te
 in those, and neighbouring numbers are again pairs to count: phrases of one word more.  A
 phrase can only be frequent if both of its shorter ends are, so the text thins out quickly.
 
-Numbers reach a block of text through a join on the words or pairs that the block holds;
-no list of all words or phrases is sent to every task.
+The counts of all blocks are added up in parts, each with its share of all words or pairs.  A
+part sends the numbers it gives back to the blocks they came from, so no list of all words or
+phrases is sent to every task.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.common import stored
-from vidpulse.llm.tokens import text_bytes
+from vidpulse.llm.tokens import range_hashes, text_bytes
 from vidpulse.llm.words import Words, chunks
 
 BLOCK_BYTES = 4 << 20
+#: Counts of all blocks are added up in one part for each so many bytes of text.
+PART_BYTES = 32 << 20
 #: Words and pairs to a side of a tile, and how many tiles a side can be counted by direct address.
 SIDE, TILES = 1024, 64
 _BORDER = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\x0b\x0c\r"])
@@ -33,22 +36,46 @@ _GAP = _BORDER | np.isin(np.arange(256), [ord(" "), ord("\t")])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 UNKNOWN_LANGUAGE = "und"
+NO_LANG = pa.array([None], pa.string())
 
 
-def _rows(block: int, line: np.ndarray, **columns: pa.Array) -> Iterator[pa.RecordBatch]:
-    """One row with the line, then one for each of its distinct entries."""
-    n = len(next(iter(columns.values())))
+ENTRIES = "block long, line binary, part int, lang string, entries array<int>, keys array<{}>, n array<long>"
+MERGED = ("block long, entries array<int>, ids array<long>, "
+          "id long, lang string, word string, first long, second long, n long")
+
+
+def _listed(values: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)
+
+
+def _rows(block: int, line: np.ndarray, keys: pa.Array, marks: np.ndarray, n: np.ndarray, parts: int,
+          lang: np.ndarray, langs: pa.Array) -> Iterator[pa.RecordBatch]:
+    """One row with the line, and its distinct entries in one row for each part and lang."""
+    part = (marks >> np.uint64(20)) % np.uint64(parts)
+    order = np.lexsort((lang, part))
+    new = np.flatnonzero(np.append(True, (np.diff(part[order]) != 0) | (np.diff(lang[order]) != 0)))
+    bounds, heads = np.append(new, len(order)), order[new]
+    rows = {"part": pa.array(part[heads].astype(np.int32)), "lang": langs.take(pa.array(lang[heads])),
+            "entries": _listed(pa.array(order.astype(np.int32)), bounds),
+            "keys": _listed(keys.take(pa.array(order)), bounds), "n": _listed(pa.array(n[order]), bounds)}
     yield pa.RecordBatch.from_arrays(
-        [pa.array([block]), pa.array([line.astype("<i4").tobytes()]), pa.nulls(1, pa.int32()),
-         *(pa.nulls(1, c.type) for c in columns.values())], names=["block", "line", "entry", *columns])
+        [pa.array([block]), pa.array([line.astype("<i4").tobytes()]), *(pa.nulls(1, c.type) for c in rows.values())],
+        names=["block", "line", *rows])
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.full(n, block, np.int64)), pa.nulls(n, pa.binary()), pa.array(np.arange(n, dtype=np.int32)),
-         *columns.values()], names=["block", "line", "entry", *columns])
+        [pa.array(np.full(len(new), block, np.int64)), pa.nulls(len(new), pa.binary()), *rows.values()],
+        names=["block", "line", *rows])
 
 
-def blocks_of_words(docs: DataFrame) -> DataFrame:
+def _spread(line: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The line with -1 before each place marked in ``new``."""
+    out = np.full(len(line) + new.sum(), -1)
+    out[np.arange(len(line)) + np.cumsum(new)] = line
+    return out
+
+
+def blocks_of_words(docs: DataFrame, parts: int) -> DataFrame:
     """The texts in blocks.  Of each block one row has its words as entry numbers (-1 between
-    pieces), and one row for each entry has its lang, word and count."""
+    pieces); the others have the words and counts of those entries, dealt to ``parts`` by word."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in source:
@@ -64,16 +91,69 @@ def blocks_of_words(docs: DataFrame) -> DataFrame:
                 new = np.append(False, borders[1:] != borders[:-1])
                 firsts = words.first[:-1]
                 new[firsts[(firsts > 0) & (firsts < len(new))]] = True
-                line = np.full(len(entry) + new.sum(), -1)
-                line[np.arange(len(entry)) + np.cumsum(new)] = entry
-                yield from _rows(block, line, lang=langs.dictionary.take(pa.array(both >> 32)),
-                                 word=words.distinct.take(pa.array(both & 0xFFFFFFFF)).cast(pa.string()),
-                                 n=pa.array(np.bincount(entry)))
+                spelled, ends = text_bytes(words.distinct)
+                word = both & 0xFFFFFFFF
+                yield from _rows(block, _spread(entry, new), words.distinct.take(pa.array(word)).cast(pa.string()),
+                                 range_hashes(spelled, ends[:-1], ends[1:])[word], np.bincount(entry), parts,
+                                 both >> 32, langs.dictionary)
                 block += 1
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)),
-                       F.col("text").cast("string")).mapInArrow(
-        batches, "block long, line binary, entry int, lang string, word string, n long")
+                       F.col("text").cast("string")).mapInArrow(batches, ENTRIES.format("string"))
+
+
+def merged(blocks: DataFrame, parts: int, least: int) -> DataFrame:
+    """Adds up the entries of all blocks, part by part, and numbers those that occur at least
+    ``least`` times.
+
+    Three kinds of row come out: for a block, which entries have which ids; for an id, what it
+    stands for and n; without either, how many words of a lang the part has.  The most frequent
+    entry of each part comes first, then the second of each, so ids rise as frequency falls.
+    """
+    def merge(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        lists = table["keys"].chunk(0)
+        keys, n = lists.flatten(), table["n"].chunk(0).flatten().to_numpy()
+        row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets))
+        spelled = keys.type == pa.string()
+        if spelled:
+            langs, words = table["lang"].chunk(0).dictionary_encode(), keys.dictionary_encode()
+            codes = langs.indices.to_numpy()[row].astype(np.int64) << 32 | words.indices.to_numpy()
+        else:
+            codes = keys.to_numpy()
+        code, own = np.unique(codes, return_inverse=True)
+        total = np.zeros(len(code), np.int64)
+        np.add.at(total, own, n)
+        first = np.argsort(-total, kind="stable")[:np.count_nonzero(total >= least)]
+        ids = np.full(len(code), -1)
+        ids[first] = np.arange(len(first)) * parts + table["part"][0].as_py()
+        if len(first) and ids.max() >> 32:
+            raise OverflowError("more than 2**32 frequent phrases of one length")
+        kept = np.flatnonzero(ids[own] >= 0)
+        bounds = np.searchsorted(row[kept], np.arange(len(lists) + 1))
+        some = np.flatnonzero(np.diff(bounds))
+        places = {"block": table["block"].take(pa.array(some)),
+                  "entries": _listed(table["entries"].chunk(0).flatten().take(pa.array(kept)),
+                                     np.append(bounds[some], len(kept))),
+                  "ids": _listed(pa.array(ids[own][kept]), np.append(bounds[some], len(kept)))}
+        high, low = code[first] >> 32, code[first] & 0xFFFFFFFF
+        found = {"id": pa.array(ids[first]), "n": pa.array(total[first])}
+        out = [places, found]
+        if spelled:
+            found |= {"lang": langs.dictionary.take(pa.array(high)), "word": words.dictionary.take(pa.array(low))}
+            out.append({"lang": langs.dictionary, "n": pa.array(
+                np.bincount(code >> 32, total, len(langs.dictionary)).astype(np.int64))})
+        else:
+            found |= {"first": pa.array(high), "second": pa.array(low)}
+        size = lambda t: len(next(iter(t.values())))
+        return pa.concat_tables([pa.table([t[f.name].cast(f.type) if f.name in t else pa.nulls(size(t), f.type)
+                                           for f in kinds], schema=kinds) for t in out])
+
+    kinds = pa.schema([("block", pa.int64()), ("entries", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())),
+                       ("id", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("first", pa.int64()),
+                       ("second", pa.int64()), ("n", pa.int64())])
+    return blocks.where("line is null").select("block", "part", "lang", "entries", "keys", "n").groupBy(
+        "part").applyInArrow(merge, MERGED)
 
 
 def count_pairs(first: np.ndarray, second: np.ndarray, side: int = SIDE) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +175,14 @@ def count_pairs(first: np.ndarray, second: np.ndarray, side: int = SIDE) -> tupl
     return codes[order], counts[order]
 
 
-def blocks_of_pairs(blocks: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The same blocks, with each pair of neighbours that both have a number as an entry: rows
-    with its two numbers, first and second, and its count.  ``numbers``: block, entry, id."""
+def blocks_of_pairs(blocks: DataFrame, numbers: DataFrame, parts: int) -> DataFrame:
+    """The same blocks, with each pair of neighbours that both have an id as an entry, whose key
+    is first << 32 | second.  ``numbers``: block, entries, ids."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for block, line, own in zip(*batch.columns):
                 line = np.frombuffer(line.as_buffer(), "<i4")
-                entry, ids = (own.values.field(i).to_numpy() for i in (0, 1))
+                entry, ids = (own.values.field(i).flatten().to_numpy() for i in (0, 1))
                 # The last place answers for entry -1, a border.
                 number = np.full(max(line.max(), entry.max()) + 2, -1)
                 number[entry] = ids
@@ -112,53 +192,37 @@ def blocks_of_pairs(blocks: DataFrame, numbers: DataFrame) -> DataFrame:
                     continue
                 first, second = line[both], line[both + 1]
                 codes, counts = count_pairs(first, second)
-                apart = np.append(False, np.diff(both) > 1)
-                pairs = np.full(len(both) + apart.sum(), -1)
-                pairs[np.arange(len(both)) + np.cumsum(apart)] = np.searchsorted(codes, first << 32 | second)
-                yield from _rows(block.as_py(), pairs, first=pa.array(codes >> 32),
-                                 second=pa.array(codes & 0xFFFFFFFF), n=pa.array(counts))
+                marks = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                yield from _rows(block.as_py(), _spread(np.searchsorted(codes, first << 32 | second),
+                                                        np.append(False, np.diff(both) > 1)),
+                                 pa.array(codes), marks, counts, parts, np.zeros(len(codes), np.int64), NO_LANG)
 
-    own = numbers.groupBy("block").agg(F.collect_list(F.struct("entry", "id")).alias("numbers"))
+    own = numbers.groupBy("block").agg(F.collect_list(F.struct("entries", "ids")).alias("numbers"))
     return blocks.where("line is not null").select("block", "line").join(own, "block").mapInArrow(
-        batches, "block long, line binary, entry int, first long, second long, n long")
-
-
-def numbered(rows: DataFrame) -> DataFrame:
-    """Adds id: 0, 1, 2, ... by falling n."""
-    keys = [c for c in rows.columns if c != "n"]
-    placed = stored(rows.orderBy(F.col("n").desc(), *keys).withColumn("_at", F.monotonically_increasing_id()),
-                    "numbered")
-    # One row for each partition of the sort; its number counts rows within the partition.
-    part, within = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    ahead = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_ahead"))
-    return placed.withColumn("_part", part).join(ahead, "_part").select(
-        *rows.columns, (F.col("_ahead") + within).alias("id"))
+        batches, ENTRIES.format("long"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
     """How many words each lang has, and a table for each length from 1 to ``longest``: id, lang,
     phrase, last (its last word), n, and first and second, the ids of its two shorter ends."""
-    blocks = stored(blocks_of_words(docs), "words")
-    keys, tables = ["lang", "word"], []
-    totals = blocks.where("line is null").groupBy("lang").agg(F.sum("n").alias("total"))
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    blocks, tables, totals = stored(blocks_of_words(docs, parts), "words"), [], None
     for size in range(1, longest + 1):
-        entries = blocks.where("line is null")
-        known = stored(numbered(entries.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)),
-                       "frequent")
+        found = stored(merged(blocks, parts, least), "frequent")
+        known = found.where("id is not null")
         if size == 1:
-            missing = F.lit(None).cast("long")
+            totals = found.where("id is null and block is null").groupBy("lang").agg(F.sum("n").alias("total"))
             named = known.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
-                                 missing.alias("first"), missing.alias("second"))
+                                 "first", "second")
         else:
             begin = tables[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("begin"))
             end = tables[-1].select(F.col("id").alias("second"), "last")
-            named = known.join(begin, "first").join(end, "second").select(
+            named = known.select("id", "first", "second", "n").join(begin, "first").join(end, "second").select(
                 "id", "lang", F.concat_ws(" ", "begin", "last").alias("phrase"), "last", "n", "first", "second")
         tables.append(stored(named, "phrases"))
         if size < longest:
-            numbers = entries.join(known.drop("n"), keys).select("block", "entry", "id")
-            blocks, keys = stored(blocks_of_pairs(blocks, numbers), "pairs"), ["first", "second"]
+            blocks = stored(blocks_of_pairs(blocks, found.where("block is not null").select(
+                "block", "entries", "ids"), parts), "pairs")
     return totals, tables
 
 
