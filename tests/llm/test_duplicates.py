@@ -111,3 +111,10 @@ def test_repeated_and_null_ids(spark):
     assert {(r["doc_id"], r["keep_id"], r["group_size"])
             for r in exact_dedup.find_duplicates_within(docs).collect()} == {(0, 0, 4), (1, 0, 4)}
     assert simhash.near_duplicates(docs).count() == 4
+
+
+def test_one_id_with_two_texts_gives_one_row_each(spark):
+    snapshot = documents(spark, ["A a"], first=1).unionByName(documents(spark, ["B b"], first=1))
+    incoming = documents(spark, ["A  a"], first=9)
+    rows = exact_dedup.find_duplicates(snapshot, incoming).select("doc_id", "keep_id", "group_size", "kept").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 1, 1, True), (1, 1, 2, True), (9, 1, 2, False)]

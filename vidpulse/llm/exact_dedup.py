@@ -74,7 +74,8 @@ def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (text_sha256, keep_id, old_id) whose two texts are equal byte by byte."""
     sides = pairs.select("text_sha256", F.explode(F.array("keep_id", "old_id")).alias("doc_id"))
     texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
-    return (sides.join(texts, "doc_id").groupBy("text_sha256")
+    # An id can come with several texts; only the one with the pair's digest is compared.
+    return (sides.join(texts, "doc_id").where(F.sha2("text", 256) == F.col("text_sha256")).groupBy("text_sha256")
             .agg(F.min("text").alias("a"), F.max("text").alias("b"))
             .where(F.col("a") == F.col("b")).select("text_sha256"))
 
@@ -84,15 +85,15 @@ def find_duplicates(snapshot: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Texts are equal when they are identical once each run of white space is one space.  Of
     equal texts the smallest doc_id stays.  Null texts count as empty, and empty texts are
-    equal to each other.  Rows without doc_id are left out; repeated rows count as often as
-    they come; other columns are ignored.  Either table may be empty.
+    equal to each other.  Rows without doc_id are left out; repeated rows, and rows that share
+    a doc_id but not the text, each count and come back; other columns are ignored.  Either table may be empty.
     """
     rows = stored(digests(snapshot).withColumn("incoming", F.lit(False)).unionByName(
         digests(incoming).withColumn("incoming", F.lit(True))), "digests")
     kept = stored(grouped(rows.where(~F.col("incoming"))), "snapshot")
     batch = stored(grouped(rows.where("incoming")), "batch")
 
-    shards = kept.count() // KEYS_PER_FILTER + 1
+    shards = max(kept.count(), batch.count()) // KEYS_PER_FILTER + 1
     maybe = screen(batch, build_filters(kept, shards), shards)
     met = stored(batch.join(maybe, "text_sha256", "left_semi").join(
         kept.select("text_sha256", F.col("keep_id").alias("old_id"),
