@@ -14,15 +14,17 @@ phrases is sent to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.common import stored
+from vidpulse.llm.packed import pack, pack_rising, unpack, unpack_rising
 from vidpulse.llm.tokens import range_hashes, text_bytes
 from vidpulse.llm.words import Words, chunks
 
@@ -39,27 +41,33 @@ UNKNOWN_LANGUAGE = "und"
 NO_LANG = pa.array([None], pa.string())
 
 
-ENTRIES = "block long, line binary, part int, lang string, entries array<int>, keys array<{}>, n array<long>"
-MERGED = ("block long, entries array<int>, ids array<long>, "
+ENTRIES = "block long, line binary, part int, lang string, entries binary, keys {}, n binary"
+MERGED = ("block long, entries binary, ids binary, "
           "id long, lang string, word string, first long, second long, n long")
 
 
-def _listed(values: pa.Array, bounds: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)
+def _packed(how: Callable[[np.ndarray], bytes], values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each stretch of ``values`` between neighbouring ``bounds``, packed."""
+    return pa.array([how(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
 
 
-def _rows(block: int, line: np.ndarray, keys: pa.Array, marks: np.ndarray, n: np.ndarray, parts: int,
+def _rows(block: int, line: np.ndarray, keys: np.ndarray | pa.Array, marks: np.ndarray, n: np.ndarray, parts: int,
           lang: np.ndarray, langs: pa.Array) -> Iterator[pa.RecordBatch]:
     """One row with the line, and its distinct entries in one row for each part and lang."""
     part = (marks >> np.uint64(20)) % np.uint64(parts)
     order = np.lexsort((lang, part))
     new = np.flatnonzero(np.append(True, (np.diff(part[order]) != 0) | (np.diff(lang[order]) != 0)))
     bounds, heads = np.append(new, len(order)), order[new]
+    if isinstance(keys, pa.Array):
+        # No word contains a space.
+        keys = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
+                                                       keys.take(pa.array(order))), " ")
+    else:
+        keys = _packed(pack_rising, keys[order], bounds)
     rows = {"part": pa.array(part[heads].astype(np.int32)), "lang": langs.take(pa.array(lang[heads])),
-            "entries": _listed(pa.array(order.astype(np.int32)), bounds),
-            "keys": _listed(keys.take(pa.array(order)), bounds), "n": _listed(pa.array(n[order]), bounds)}
+            "entries": _packed(pack_rising, order, bounds), "keys": keys, "n": _packed(pack, n[order], bounds)}
     yield pa.RecordBatch.from_arrays(
-        [pa.array([block]), pa.array([line.astype("<i4").tobytes()]), *(pa.nulls(1, c.type) for c in rows.values())],
+        [pa.array([block]), pa.array([pack(line)], pa.binary()), *(pa.nulls(1, c.type) for c in rows.values())],
         names=["block", "line", *rows])
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.full(len(new), block, np.int64)), pa.nulls(len(new), pa.binary()), *rows.values()],
@@ -86,7 +94,13 @@ def blocks_of_words(docs: DataFrame, parts: int) -> DataFrame:
                     continue
                 langs = batch.column(0).slice(at, len(texts)).dictionary_encode()
                 of = np.repeat(langs.indices.to_numpy(), np.diff(words.first))
-                both, entry = np.unique(of.astype(np.int64) << 32 | words.ids, return_inverse=True)
+                both, entry, n = np.unique(of.astype(np.int64) << 32 | words.ids, return_inverse=True,
+                                           return_counts=True)
+                # Common words get small numbers, which pack well.
+                common = np.argsort(-n, kind="stable")
+                number = np.empty_like(common)
+                number[common] = np.arange(len(common))
+                both, entry, n = both[common], number[entry], n[common]
                 borders = np.cumsum(_BORDER[data])[words.starts]
                 new = np.append(False, borders[1:] != borders[:-1])
                 firsts = words.first[:-1]
@@ -94,8 +108,8 @@ def blocks_of_words(docs: DataFrame, parts: int) -> DataFrame:
                 spelled, ends = text_bytes(words.distinct)
                 word = both & 0xFFFFFFFF
                 yield from _rows(block, _spread(entry, new), words.distinct.take(pa.array(word)).cast(pa.string()),
-                                 range_hashes(spelled, ends[:-1], ends[1:])[word], np.bincount(entry), parts,
-                                 both >> 32, langs.dictionary)
+                                 range_hashes(spelled, ends[:-1], ends[1:])[word], n, parts, both >> 32,
+                                 langs.dictionary)
                 block += 1
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)),
@@ -112,15 +126,16 @@ def merged(blocks: DataFrame, parts: int, least: int) -> DataFrame:
     """
     def merge(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        lists = table["keys"].chunk(0)
-        keys, n = lists.flatten(), table["n"].chunk(0).flatten().to_numpy()
-        row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets))
-        spelled = keys.type == pa.string()
+        entries = [unpack_rising(e) for e in table["entries"].to_pylist()]
+        row = np.repeat(np.arange(len(entries)), [len(e) for e in entries])
+        entries, n = np.concatenate(entries), np.concatenate([unpack(c) for c in table["n"].to_pylist()])
+        spelled = table["keys"].type == pa.string()
         if spelled:
-            langs, words = table["lang"].chunk(0).dictionary_encode(), keys.dictionary_encode()
+            langs = table["lang"].chunk(0).dictionary_encode()
+            words = pc.split_pattern(table["keys"].chunk(0), " ").flatten().dictionary_encode()
             codes = langs.indices.to_numpy()[row].astype(np.int64) << 32 | words.indices.to_numpy()
         else:
-            codes = keys.to_numpy()
+            codes = np.concatenate([unpack_rising(k) for k in table["keys"].to_pylist()])
         code, own = np.unique(codes, return_inverse=True)
         total = np.zeros(len(code), np.int64)
         np.add.at(total, own, n)
@@ -130,12 +145,10 @@ def merged(blocks: DataFrame, parts: int, least: int) -> DataFrame:
         if len(first) and ids.max() >> 32:
             raise OverflowError("more than 2**32 frequent phrases of one length")
         kept = np.flatnonzero(ids[own] >= 0)
-        bounds = np.searchsorted(row[kept], np.arange(len(lists) + 1))
-        some = np.flatnonzero(np.diff(bounds))
-        places = {"block": table["block"].take(pa.array(some)),
-                  "entries": _listed(table["entries"].chunk(0).flatten().take(pa.array(kept)),
-                                     np.append(bounds[some], len(kept))),
-                  "ids": _listed(pa.array(ids[own][kept]), np.append(bounds[some], len(kept)))}
+        some, starts = np.unique(row[kept], return_index=True)
+        bounds = np.append(starts, len(kept))
+        places = {"block": table["block"].take(pa.array(some)), "entries": _packed(pack_rising, entries[kept], bounds),
+                  "ids": _packed(pack, ids[own][kept], bounds)}
         high, low = code[first] >> 32, code[first] & 0xFFFFFFFF
         found = {"id": pa.array(ids[first]), "n": pa.array(total[first])}
         out = [places, found]
@@ -149,7 +162,7 @@ def merged(blocks: DataFrame, parts: int, least: int) -> DataFrame:
         return pa.concat_tables([pa.table([t[f.name].cast(f.type) if f.name in t else pa.nulls(size(t), f.type)
                                            for f in kinds], schema=kinds) for t in out])
 
-    kinds = pa.schema([("block", pa.int64()), ("entries", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())),
+    kinds = pa.schema([("block", pa.int64()), ("entries", pa.binary()), ("ids", pa.binary()),
                        ("id", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("first", pa.int64()),
                        ("second", pa.int64()), ("n", pa.int64())])
     return blocks.where("line is null").select("block", "part", "lang", "entries", "keys", "n").groupBy(
@@ -181,8 +194,9 @@ def blocks_of_pairs(blocks: DataFrame, numbers: DataFrame, parts: int) -> DataFr
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for block, line, own in zip(*batch.columns):
-                line = np.frombuffer(line.as_buffer(), "<i4")
-                entry, ids = (own.values.field(i).flatten().to_numpy() for i in (0, 1))
+                line = unpack(line.as_py())
+                entry, ids = (np.concatenate([how(v) for v in own.values.field(i).to_pylist()])
+                              for i, how in enumerate((unpack_rising, unpack)))
                 # The last place answers for entry -1, a border.
                 number = np.full(max(line.max(), entry.max()) + 2, -1)
                 number[entry] = ids
@@ -195,11 +209,11 @@ def blocks_of_pairs(blocks: DataFrame, numbers: DataFrame, parts: int) -> DataFr
                 marks = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 yield from _rows(block.as_py(), _spread(np.searchsorted(codes, first << 32 | second),
                                                         np.append(False, np.diff(both) > 1)),
-                                 pa.array(codes), marks, counts, parts, np.zeros(len(codes), np.int64), NO_LANG)
+                                 codes, marks, counts, parts, np.zeros(len(codes), np.int64), NO_LANG)
 
     own = numbers.groupBy("block").agg(F.collect_list(F.struct("entries", "ids")).alias("numbers"))
     return blocks.where("line is not null").select("block", "line").join(own, "block").mapInArrow(
-        batches, ENTRIES.format("long"))
+        batches, ENTRIES.format("binary"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
