@@ -66,3 +66,11 @@ def test_pairs_are_counted_alike_in_tiles_and_by_sorting():
         codes, counts = phrases.count_pairs(first, second, side)
         assert (np.diff(codes) > 0).all()
         assert dict(zip(zip((codes >> 32).tolist(), (codes & 0xFFFFFFFF).tolist()), counts.tolist())) == want
+
+
+def test_packed_blocks_give_back_their_entries():
+    for line, repeated in (([0, 1, -1, 0, 2, 1, 3, -1, 4], 2), ([0, -1, 1, 2], 0), ([0, 0, -1, 0], 1)):
+        assert phrases.unpack_words(phrases.pack_words(np.array(line), repeated)).tolist() == line
+    for ids in ([5, 7, -1, 3, -1, -1, 5, 7, 5], [1, -1, 2], [4, 4], [-1, 9, 2, -1]):
+        ids = np.array(ids)
+        assert phrases.unpack_pairs(phrases.pack_ids(ids)).tolist() == phrases.pairs_in(ids)[2].tolist()

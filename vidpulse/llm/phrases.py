@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from vidpulse.llm.common import stored
 from vidpulse.llm.packed import pack, pack_rising, unpack, unpack_rising
 from vidpulse.llm.tokens import range_hashes, text_bytes
-from vidpulse.llm.words import Words, chunks
+from vidpulse.llm.words import Words, chunks, gathered
 
-BLOCK_BYTES = 4 << 20
+#: Most bytes of text in a block.  The fewer blocks, the less often a word or pair is sent.
+BLOCK_BYTES = 8 << 20
 #: Counts of all blocks are added up in one part for each so many bytes of text.
 PART_BYTES = 32 << 20
 #: Words and pairs to a side of a tile, and how many tiles a side can be counted by direct address.
@@ -51,7 +52,7 @@ def _packed(how: Callable[[np.ndarray], bytes], values: np.ndarray, bounds: np.n
     return pa.array([how(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
 
 
-def _rows(block: int, line: np.ndarray, keys: np.ndarray | pa.Array, marks: np.ndarray, n: np.ndarray, parts: int,
+def _rows(block: int, line: bytes, keys: np.ndarray | pa.Array, marks: np.ndarray, n: np.ndarray, parts: int,
           lang: np.ndarray, langs: pa.Array) -> Iterator[pa.RecordBatch]:
     """One row with the line, and its distinct entries in one row for each part and lang."""
     part = (marks >> np.uint64(20)) % np.uint64(parts)
@@ -67,7 +68,7 @@ def _rows(block: int, line: np.ndarray, keys: np.ndarray | pa.Array, marks: np.n
     rows = {"part": pa.array(part[heads].astype(np.int32)), "lang": langs.take(pa.array(lang[heads])),
             "entries": _packed(pack_rising, order, bounds), "keys": keys, "n": _packed(pack, n[order], bounds)}
     yield pa.RecordBatch.from_arrays(
-        [pa.array([block]), pa.array([pack(line)], pa.binary()), *(pa.nulls(1, c.type) for c in rows.values())],
+        [pa.array([block]), pa.array([line], pa.binary()), *(pa.nulls(1, c.type) for c in rows.values())],
         names=["block", "line", *rows])
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.full(len(new), block, np.int64)), pa.nulls(len(new), pa.binary()), *rows.values()],
@@ -81,23 +82,36 @@ def _spread(line: np.ndarray, new: np.ndarray) -> np.ndarray:
     return out
 
 
+def pack_words(line: np.ndarray, repeated: int) -> bytes:
+    """A block as entry numbers, packed.  Entries from ``repeated`` on must occur once each and in
+    rising order, so the line only says where the next of them stands."""
+    return pack(np.where(line < repeated, line, -2) + 2)
+
+
+def unpack_words(packed: bytes) -> np.ndarray:
+    line = unpack(packed) - 2
+    once = np.flatnonzero(line == -2)
+    line[once] = max(line.max() + 1, 0) + np.arange(len(once))
+    return line
+
+
 def blocks_of_words(docs: DataFrame, parts: int) -> DataFrame:
     """The texts in blocks.  Of each block one row has its words as entry numbers (-1 between
     pieces); the others have the words and counts of those entries, dealt to ``parts`` by word."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in source:
-            for at, texts in chunks(batch.column(1), BLOCK_BYTES):
+        for batch in gathered(source, BLOCK_BYTES // 2):
+            for row, texts in chunks(batch.column(1), BLOCK_BYTES):
                 data, offsets = text_bytes(texts)
                 words = Words(_LOWER[data], offsets, _GAP)
                 if not len(words.ids):
                     continue
-                langs = batch.column(0).slice(at, len(texts)).dictionary_encode()
+                langs = batch.column(0).slice(row, len(texts)).dictionary_encode()
                 of = np.repeat(langs.indices.to_numpy(), np.diff(words.first))
-                both, entry, n = np.unique(of.astype(np.int64) << 32 | words.ids, return_inverse=True,
-                                           return_counts=True)
-                # Common words get small numbers, which pack well.
-                common = np.argsort(-n, kind="stable")
+                both, at, entry, n = np.unique(of.astype(np.int64) << 32 | words.ids, return_index=True,
+                                               return_inverse=True, return_counts=True)
+                # Common words get small numbers, which pack well; single ones are numbered as they come.
+                common = np.lexsort((at, -n))
                 number = np.empty_like(common)
                 number[common] = np.arange(len(common))
                 both, entry, n = both[common], number[entry], n[common]
@@ -107,7 +121,8 @@ def blocks_of_words(docs: DataFrame, parts: int) -> DataFrame:
                 new[firsts[(firsts > 0) & (firsts < len(new))]] = True
                 spelled, ends = text_bytes(words.distinct)
                 word = both & 0xFFFFFFFF
-                yield from _rows(block, _spread(entry, new), words.distinct.take(pa.array(word)).cast(pa.string()),
+                line = pack_words(_spread(entry, new), np.count_nonzero(n > 1))
+                yield from _rows(block, line, words.distinct.take(pa.array(word)).cast(pa.string()),
                                  range_hashes(spelled, ends[:-1], ends[1:])[word], n, parts, both >> 32,
                                  langs.dictionary)
                 block += 1
@@ -188,28 +203,50 @@ def count_pairs(first: np.ndarray, second: np.ndarray, side: int = SIDE) -> tupl
     return codes[order], counts[order]
 
 
-def blocks_of_pairs(blocks: DataFrame, numbers: DataFrame, parts: int) -> DataFrame:
+def pairs_in(line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of neighbours that both have an id, as sorted codes; how often each
+    occurs; and the line as places in those codes, with -1 between stretches of pairs."""
+    both = np.flatnonzero((line[:-1] >= 0) & (line[1:] >= 0))
+    first, second = line[both], line[both + 1]
+    codes, counts = count_pairs(first, second)
+    return codes, counts, _spread(np.searchsorted(codes, first << 32 | second),
+                                  np.diff(both, prepend=both[:1]) > 1)
+
+
+def pack_ids(line: np.ndarray) -> bytes:
+    """A block as ids (-1: none), packed without the ids that have no neighbour."""
+    pair = (line[:-1] >= 0) & (line[1:] >= 0)
+    paired = np.append(pair, False) | np.append(False, pair)
+    return pack(np.where(paired, line, -1)[paired | np.append(False, paired[:-1])] + 1)
+
+
+def unpack_pairs(packed: bytes) -> np.ndarray:
+    """The entry numbers of a block packed by `pack_ids`.  Ids take less room than the many pairs
+    they form, so the pairs are formed again."""
+    return pairs_in(unpack(packed) - 1)[2]
+
+
+def blocks_of_pairs(blocks: DataFrame, numbers: DataFrame, parts: int,
+                    unpack_line: Callable[[bytes], np.ndarray]) -> DataFrame:
     """The same blocks, with each pair of neighbours that both have an id as an entry, whose key
-    is first << 32 | second.  ``numbers``: block, entries, ids."""
+    is first << 32 | second.  ``numbers``: block, entries, ids.  ``unpack_line`` gives the entry
+    numbers of a line of ``blocks``; those of the result are for `unpack_pairs`."""
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for block, line, own in zip(*batch.columns):
-                line = unpack(line.as_py())
+                line = unpack_line(line.as_py())
                 entry, ids = (np.concatenate([how(v) for v in own.values.field(i).to_pylist()])
                               for i, how in enumerate((unpack_rising, unpack)))
                 # The last place answers for entry -1, a border.
                 number = np.full(max(line.max(), entry.max()) + 2, -1)
                 number[entry] = ids
                 line = number[line]
-                both = np.flatnonzero((line[:-1] >= 0) & (line[1:] >= 0))
-                if not len(both):
+                codes, counts, _ = pairs_in(line)
+                if not len(codes):
                     continue
-                first, second = line[both], line[both + 1]
-                codes, counts = count_pairs(first, second)
                 marks = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                yield from _rows(block.as_py(), _spread(np.searchsorted(codes, first << 32 | second),
-                                                        np.append(False, np.diff(both) > 1)),
-                                 codes, marks, counts, parts, np.zeros(len(codes), np.int64), NO_LANG)
+                yield from _rows(block.as_py(), pack_ids(line), codes, marks, counts, parts,
+                                 np.zeros(len(codes), np.int64), NO_LANG)
 
     own = numbers.groupBy("block").agg(F.collect_list(F.struct("entries", "ids")).alias("numbers"))
     return blocks.where("line is not null").select("block", "line").join(own, "block").mapInArrow(
@@ -236,7 +273,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
         tables.append(stored(named, "phrases"))
         if size < longest:
             blocks = stored(blocks_of_pairs(blocks, found.where("block is not null").select(
-                "block", "entries", "ids"), parts), "pairs")
+                "block", "entries", "ids"), parts, unpack_words if size == 1 else unpack_pairs), "pairs")
     return totals, tables
 
 

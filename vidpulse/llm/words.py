@@ -12,6 +12,18 @@ from vidpulse.llm.tokens import text_bytes
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
+def gathered(source: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``least_bytes``; only the last one may be smaller."""
+    held = []
+    for batch in source:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= least_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def chunks(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, pa.Array]]:
     """(first text, texts) with at most ``most_bytes`` together; a longer text comes alone."""
     ends = np.cumsum(text_bytes(texts)[1][1:] - text_bytes(texts)[1][:-1])
