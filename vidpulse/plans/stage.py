@@ -50,17 +50,11 @@ def found_videos(search_responses: DataFrame) -> DataFrame:
                     F.col("published_at_ts").alias("published_at"), "video_type"))
 
 
-def build_video_stage(channel_responses: DataFrame, search_responses: DataFrame,
-                      statistics_responses: DataFrame, watchlist: DataFrame,
-                      subscriber_stage: DataFrame | None = None) -> DataFrame:
-    """One typed staging row per (run_date, video_id).
-
-    Hits are paired with the same day's statistics items of the same channel by
-    video id, and get the channel's name from that day's subscriber snapshot.  A
-    video found more than once that day keeps the highest view count (NULL
-    lowest), then the latest statistics request, then the greatest statistics
-    response id.
-    """
+def paired_videos(channel_responses: DataFrame, search_responses: DataFrame,
+                  statistics_responses: DataFrame, watchlist: DataFrame,
+                  subscriber_stage: DataFrame | None = None) -> DataFrame:
+    """Every hit with each of the same day's statistics items of the same channel and
+    video, and the channel's name from that day's subscriber snapshot."""
     channels = (subscriber_stage if subscriber_stage is not None
                 else build_subscriber_stage(channel_responses, watchlist))
     hits = found_videos(search_responses)
@@ -73,11 +67,30 @@ def build_video_stage(channel_responses: DataFrame, search_responses: DataFrame,
         "duration_seconds", "is_short")
     named = channels.select(F.col("snapshot_date").alias("run_date"), "channel_id",
                             "channel_name")
-    pairs = hits.join(stats, PAIR_KEYS, "inner").join(named, ["run_date", "channel_id"], "inner")
-    best = keep_best(pairs, ["run_date", "video_id"],
+    return hits.join(stats, PAIR_KEYS, "inner").join(named, ["run_date", "channel_id"], "inner")
+
+
+def best_pairings(pairs: DataFrame, *also_by: str) -> DataFrame:
+    """One pairing per (run_date, video_id), and per value of the columns ``also_by``: the
+    highest view count (NULL lowest), then the latest statistics request, then the greatest
+    statistics response id.  The best of each channel's best is the best of all."""
+    return keep_best(pairs, ["run_date", "video_id", *also_by],
                      [F.col("view_count"), F.col("stats_requested_at"),
                       F.col("stats_response_id")])
-    return best.select(
+
+
+def build_video_stage(channel_responses: DataFrame, search_responses: DataFrame,
+                      statistics_responses: DataFrame, watchlist: DataFrame,
+                      subscriber_stage: DataFrame | None = None) -> DataFrame:
+    """One typed staging row per (run_date, video_id): the best pairing of a hit with
+    statistics."""
+    return staged_videos(paired_videos(channel_responses, search_responses, statistics_responses,
+                                       watchlist, subscriber_stage))
+
+
+def staged_videos(pairs: DataFrame) -> DataFrame:
+    """The typed staging rows of paired videos."""
+    return best_pairings(pairs).select(
         "run_date", "channel_name", "channel_id", "title", "published_at", "video_id",
         "video_type", "view_count", "like_count", "comment_count", "duration_seconds",
         "is_short",
