@@ -20,19 +20,20 @@ from vidpulse.llm.tokens import TextEncoder
 MIXED = ODD + ["it's  a\n\n b \t c", "x   y\r\n", "　 a   b", "ß ñ 漢字 🙂 z", "'s 't", "a" * 5000]
 
 
-def plain_ids(name: str, texts: list) -> list[list[int]]:
+def plain_ids(name: str, texts: list, special_strings: bool = True) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_strings
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("special_strings", [True, False])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_units_give_the_ids_of_whole_texts(name):
+def test_units_give_the_ids_of_whole_texts(name, special_strings):
     rng = random.Random(5)
-    pieces = [*"abT'. \n\t\u00a0é1|×,<", "'s", "the ", "\u0301", "\u0338", "\u2009", "\x1f", "漢", "İ", "<|endoftext|>"]
-    texts = MIXED + ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(4000)]
-    ids, offsets = TextEncoder(tokenizer_file(name)).encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == plain_ids(name, texts)
+    pieces = [*"abT'. \n\t\u00a0é1|×,<", "'s", "the ", "\u0301", "\u0338", "\u2009", "\x1f", "漢", "İ", "<|endoftext|>", "<|startoftext|>", "<|end"]
+    texts = MIXED + ["cut <|endof", "text|> off", "<|endoftext|>", "<|endoftext|><|endoftext|> b"] + ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(4000)]
+    ids, offsets = TextEncoder(tokenizer_file(name), special_strings).encode(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == plain_ids(name, texts, special_strings)
 
 
 def test_packing_is_gapless_and_tight(spark):

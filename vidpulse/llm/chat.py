@@ -62,7 +62,7 @@ def format_turns(conversations: DataFrame, tokenizer: str) -> DataFrame:
     without conv_id are left out.  Conversations may be of any length: they pass turn by turn.
     """
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, turn_id = encoder(tokenizer), _vocabulary(tokenizer)[1]
+        coder, turn_id = encoder(tokenizer, special_strings=False), _vocabulary(tokenizer)[1]
         current, position, start = None, 0, 0
         for whole in source:
             for at in range(0, len(whole), 1024):

@@ -10,6 +10,7 @@ Units are told apart by a 64-bit polynomial hash of their bytes.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -89,17 +90,26 @@ def _settled(data: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes texts without special tokens; their strings in a text are ordinary text."""
+    """Encodes texts without adding special tokens.
+
+    The string of a special token in a text becomes that token's id, as the library does by
+    default, or with ``special_strings=False`` is encoded like any other text.
+    """
 
     UNITS_AT_ONCE = 4096
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special_strings: bool = True) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not special_strings
+        special = [t for t in self._tokenizer.get_added_tokens_decoder().values() if t.special]
+        if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in special):
+            raise ValueError(f"{path}: special tokens that depend on the text around them aren't supported")
+        strings = sorted((t.content.encode() for t in special), key=len, reverse=True)
+        self._special = re.compile(b"|".join(map(re.escape, strings))) if special_strings and strings else None
         vocabulary = self._tokenizer.get_vocab()
         tokens, ids = list(vocabulary), list(vocabulary.values())
         # With a plain byte-level vocabulary each character of a token stands for one byte.
@@ -193,6 +203,15 @@ class TextEncoder:
         self._known = np.insert(self._known, at, hashes)
         self._order = np.insert(self._order, at, number)
 
+    def _cut_out_special(self, data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> None:
+        """Makes each special token's string a unit of its own in ``begins``."""
+        for found in self._special.finditer(data):
+            start, end = found.span()
+            # Texts lie end to end, so a match may consist of the end of one and the start of another.
+            if np.searchsorted(offsets, start, side="right") == np.searchsorted(offsets, end):
+                begins[start:end] = False
+                begins[[start, end]] = True
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end (uint32), and where each text's ids begin (one more
         entry than texts).  A null text counts as empty."""
@@ -201,6 +220,8 @@ class TextEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         begins = np.zeros(len(data) + 1, bool)
         begins[1:-1] = _SPACE[data[1:]] & _settled(data)[:-1] | _MARK[data[1:]] & _LETTER[data[:-1]]
+        if self._special:
+            self._cut_out_special(data, offsets, begins)
         begins[offsets] = True
         starts = np.flatnonzero(begins[:-1])
         ids, counts, i = [], [], 0
@@ -216,6 +237,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, special_strings: bool = True) -> TextEncoder:
     """The encoder of a vocabulary file, made once in each Python worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, special_strings)
