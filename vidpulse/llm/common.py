@@ -13,6 +13,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, for sending its texts to Python workers 4 MB at a time.
+
+    The executor and the worker each hold several copies of a batch, so Spark's own bound of
+    many times that costs hundreds of megabytes.  This is a setting of the session; one that
+    the session already has is left alone.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES, "4m")
+    return docs
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to a new folder on the cluster's shared storage and read back,
     so that neither a lost executor nor a second use repeats the work behind it."""

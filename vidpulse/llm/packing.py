@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import stored, with_rank
+from vidpulse.llm.common import in_small_batches, stored, with_rank
 from vidpulse.llm.tokens import encoder
 
 END_ID = 2
@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = E
                         pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                     names=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         batches, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import stored
+from vidpulse.llm.common import in_small_batches, stored
 from vidpulse.llm.tokens import text_bytes
 
 PASSAGE_BYTES = 1024
@@ -211,7 +211,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 6000,
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
               .select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_documents))
-    sample = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
+    sample = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
         F.broadcast(chosen), "doc_id").withColumn("place", F.xxhash64("doc_id"))
     rows = _within(stored(sample, "labelled"), max_passages).select("text", "quality").mapInArrow(
         describe, "features binary, quality int").collect()
@@ -241,4 +241,4 @@ def score_of(text: Column, model: AttentionModel | None) -> Column:
 
 def with_score(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
     """All rows and columns of ``docs`` and the score of its text, in place of any column score."""
-    return docs.withColumn("score", score_of(F.col("text"), model))
+    return in_small_batches(docs).withColumn("score", score_of(F.col("text"), model))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import stored
+from vidpulse.llm.common import in_small_batches, stored
 from vidpulse.llm.components import components
 
 BITS = 64
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())],
                                   ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         batches, "doc_id long, fingerprint long")
 
 
