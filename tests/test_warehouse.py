@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from vidpulse import schemas
+from vidpulse.operators.aggregates import channel_totals
 from vidpulse.plans.catchup import run_days
 from vidpulse.plans.warehouse import ConcurrentRun, Warehouse
 from tests.test_loads import JOB, staged, stored
@@ -42,6 +43,20 @@ def test_a_run_writes_only_the_months_it_changes(warehouse):
     assert views(warehouse) == [("edge", 2), ("next", 5), ("now", 20), ("now", 20), ("old", 1)]
 
 
+def test_totals_per_day_follow_every_run(warehouse):
+    """Twelve runs across a month's end: each refreshes videos, one figure to null, and adds one."""
+    for i in range(12):
+        day = dt.date(2024, 1, 26) + dt.timedelta(i)
+        recent = [staged(f"v{j}", f"{dt.date(2024, 1, 26) + dt.timedelta(j)} 00:00:00", None if i == j + 2 else 10 * i + j)
+                  for j in range(max(0, i - 6), i + 1)]
+        months = merge(warehouse, day, *recent, staged("now", "2024-01-28 00:00:00", i))
+        got, want = warehouse.channel_totals(months, day), channel_totals(warehouse.videos(months), day)
+        assert got.columns == want.columns
+        assert sorted(got.collect()) == sorted(want.collect()) != []
+    read = warehouse.channel_totals(months, day).inputFiles()
+    assert read and all("/channel_days/" in file for file in read)
+
+
 def test_a_known_video_with_another_publish_month_is_not_inserted_again(warehouse):
     merge(warehouse, "2024-01-30")
     merge(warehouse, "2024-02-01", staged("edge", "2024-02-01 00:00:00", 9))

@@ -51,6 +51,35 @@ def channel_totals(videos: DataFrame, run_date, days: int = 7) -> DataFrame:
     return totals_by_channel(recent)
 
 
+FIGURES = ("view_count", "like_count", "comment_count")
+
+
+def totals_by_day(videos: DataFrame) -> DataFrame:
+    """Sums of views, likes and comments per publish day, channel id and channel name, with how
+    many videos have each figure, so that such totals can be added and taken apart again."""
+    return videos.groupBy(F.to_date("published_at").alias("publish_day"), "channel_id", "channel_name").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in FIGURES],
+        *[F.count(c).alias(f"with_{c}") for c in FIGURES], F.count("video_id").alias("videos"))
+
+
+def change_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """`totals_by_day` once the videos ``before`` have become ``after``: their old figures are
+    taken out and the new ones added, without reading any other video."""
+    keys, sums = totals.columns[:3], totals.columns[3:]
+    taken_out = totals_by_day(before).select(*keys, *[(-F.col(c)).alias(c) for c in sums])
+    return (totals.unionByName(taken_out).unionByName(totals_by_day(after))
+            .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]))
+
+
+def channel_totals_from_days(totals: DataFrame, run_date, days: int = 7) -> DataFrame:
+    """`channel_totals` of a day, from `totals_by_day` instead of the videos."""
+    recent = totals.where(F.col("publish_day") >= F.to_date(window_start(run_date, days)))
+    return recent.groupBy(F.lit(str(run_date)).cast("date").alias("ranking_date"), "channel_id", "channel_name").agg(
+        *[F.when(F.sum(f"with_{c}") > 0, F.sum(c)).alias(name)
+          for c, name in zip(FIGURES, ("total_views", "total_likes", "total_comments"))],
+        F.sum("videos").alias("total_videos"))
+
+
 def video_id_batches(hits: DataFrame) -> DataFrame:
     """Each (run_date, channel_id)'s distinct video ids, sorted by code point and
     joined with commas: the text of the channel's statistics request."""

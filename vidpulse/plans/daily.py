@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from vidpulse.operators.joins import insert_new_rankings, stamp_ranking
 from vidpulse.operators.quality import check_required_fields, lasting_faults
+from vidpulse.operators.records import subscribers_on_date
 from vidpulse.plans.catchup import new_rankings, run_days
 from vidpulse.operators.joins import insert_new_snapshots
-from vidpulse.plans.ranking import daily_ranking
+from vidpulse.plans.ranking import rank_totals
 from vidpulse.plans.stage import build_subscriber_stage, build_video_stage
 from vidpulse.plans.warehouse import Warehouse
 from vidpulse.sources.responses import ITEM_SCHEMAS
@@ -105,8 +106,8 @@ def daily_run(warehouse: Warehouse, landed: dict[str, DataFrame], run_date: dt.d
     warehouse.append_snapshots(insert_new_snapshots(subs_stage, warehouse.subscriber_log(), r,
                                                     job_name))
 
-    ranking = warehouse.replace("ranking_stage", daily_ranking(
-        warehouse.videos(months), warehouse.subscriber_log(), r, days=days))
+    ranking = warehouse.replace("ranking_stage", rank_totals(
+        warehouse.channel_totals(months, r, days), subscribers_on_date(warehouse.subscriber_log(), r)))
     store = warehouse.ranking_store()
     warehouse.append_rankings(insert_new_rankings(stamp_ranking(ranking, job_name), store, [r]))
     warehouse.finish([r], job_name)

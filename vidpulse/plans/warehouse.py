@@ -5,6 +5,8 @@ Layout under one root folder (on shared storage):
 * ``staging-<run>/``     - the staging tables of one run, and its rejected responses and items;
 * ``video_stats/<write>/publish_month=<month>/`` - the video table.  A run writes only the
   months that it changes, to a new folder, and leaves the files of all others alone;
+* ``channel_days/<write>/publish_month=<month>/`` - each channel's totals per publish day over the
+  month folder of the same name.  A run changes them by what it changed in the videos;
 * ``video_versions/``    - one small file for each version of the video table: which folder holds
   each month.  Two runs can't both add the next version, so neither loses the other's videos;
 * ``subscriber_log/``, ``channel_ranking/`` - append-only, partitioned by date, on
@@ -31,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidpulse import schemas
+from vidpulse.operators.aggregates import (change_totals, channel_totals_from_days, totals_by_day,
+                                            trailing_window)
 from vidpulse.operators.joins import insert_new_videos, refresh_video_metrics, stored_and_staged
 from vidpulse.sources.responses import ITEM_SCHEMAS, parse_landed
 from vidpulse.sources.sinks import replace_staging
@@ -43,6 +47,15 @@ RUNS = T.StructType([
 ])
 
 
+CHANNEL_DAYS = T.StructType([
+    T.StructField("publish_day", T.DateType()),
+    T.StructField("channel_id", T.StringType()),
+    T.StructField("channel_name", T.StringType()),
+    *[T.StructField(name, T.LongType()) for name in (
+        "view_count", "like_count", "comment_count", "with_view_count", "with_like_count",
+        "with_comment_count", "videos")],
+])
+
 VERSIONS = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("months", T.MapType(T.StringType(), T.StringType())),
@@ -111,6 +124,32 @@ class Warehouse:
             return self._empty(schemas.VIDEO_STATS)
         return self.spark.read.schema(schemas.VIDEO_STATS).parquet(*paths)
 
+    def _days_of(self, month: str) -> str:
+        """The folder with the totals per publish day of a month folder's videos."""
+        return self.path("/".join(["channel_days", *month.rsplit("/", 2)[1:]]))
+
+    def channel_days(self, months: dict[str, str], run_date=None, days: int = 7) -> DataFrame:
+        """Each channel's totals per publish day over the given months; with ``run_date``, those of
+        its trailing window at least.  Months without stored totals are summed up from their videos."""
+        found, missing = self._empty(CHANNEL_DAYS), {}
+        for month, path in months.items():
+            totals = self._read(self._days_of(path), CHANNEL_DAYS)
+            if totals is None:
+                missing[month] = path
+            else:
+                found = found.unionByName(totals)
+        if missing:
+            videos = self.videos(missing)
+            found = found.unionByName(totals_by_day(
+                trailing_window(videos, run_date, days) if run_date else videos))
+        return found
+
+    def channel_totals(self, months: dict[str, str], run_date, days: int = 7) -> DataFrame:
+        """Each channel's totals over the trailing window of a day, from its totals per publish day."""
+        first = f"{dt.date.fromisoformat(str(run_date)) - dt.timedelta(days):%Y-%m}"
+        recent = {m: path for m, path in months.items() if first <= m != "none"}
+        return channel_totals_from_days(self.channel_days(recent, run_date, days), run_date, days)
+
     def _layered(self, base: str | None, name: str, schema: T.StructType) -> DataFrame:
         # A configured base has to exist: taking it for empty would log its rows again.
         stored = (self.spark.read.schema(schema).parquet(base).select(*schema.fieldNames())
@@ -168,9 +207,22 @@ class Warehouse:
             touched = {r[0] for r in known.union(new).select(publish_month()).distinct().collect()}
             old = (self.videos({m: path for m, path in months.items() if m in touched})
                    if touched & months.keys() else self._empty(schemas.VIDEO_STATS))
-        merged = refresh_video_metrics(old, stage, run_date, job_name, days, later).unionByName(
-            insert_new_videos(stage, old, run_date, job_name))
-        return self.add_version(number, {**months, **self.write_months(merged)})
+        new = insert_new_videos(stage, old, run_date, job_name)
+        written = self.write_months(
+            refresh_video_metrics(old, stage, run_date, job_name, days, later).unionByName(new))
+        if months and written:
+            before = stored_and_staged(old, stage)
+            after = refresh_video_metrics(before, stage, run_date, job_name, days, later).unionByName(new)
+            self.write_channel_days(change_totals(
+                self.channel_days({m: path for m, path in months.items() if m in touched}), before, after), written)
+        return self.add_version(number, {**months, **written})
+
+    def write_channel_days(self, totals: DataFrame, months: dict[str, str]) -> None:
+        """Write totals per publish day beside the month folders that they belong to."""
+        path = self._days_of(next(iter(months.values()))).rsplit("/", 1)[0]
+        month = F.coalesce(F.date_format("publish_day", "yyyy-MM"), F.lit("none"))
+        (totals.select(*CHANNEL_DAYS.fieldNames()).withColumn("publish_month", month)
+         .hint("rebalance", "publish_month").write.partitionBy("publish_month").parquet(path))
 
     def add_version(self, after: int, months: dict[str, str]) -> dict[str, str]:
         """Make ``months`` the video table, unless it has changed since version ``after``."""
