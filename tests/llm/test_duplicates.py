@@ -10,6 +10,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from tests.conftest import physical_plan
 from tests.llm.rows import ODD, documents, words
 from vidpulse.llm import exact_dedup, fuse_filter, simhash
 from vidpulse.llm.components import components
@@ -65,6 +66,11 @@ def test_close_pairs_find_every_pair_once(spark):
                        if (marks[a] ^ marks[b]).bit_count() <= most]
 
 
+def test_the_index_of_fingerprints_is_never_broadcast(spark):
+    nodes = spark.range(9).select(F.col("id").alias("node"), F.col("id").alias("fingerprint"))
+    assert "Broadcast" not in physical_plan(simhash.close_pairs(nodes, 4))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, ["a"]).limit(0)).collect() == []
 

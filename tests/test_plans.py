@@ -3,21 +3,12 @@ the Parquet scans, and no step leaves the JVM for Python."""
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from vidpulse import jobs
-from tests.conftest import data_dir
-
-
-def _plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
-    return out.getvalue()
+from tests.conftest import data_dir, physical_plan as _plan
 
 
 def _scans(plan: str) -> list[str]:

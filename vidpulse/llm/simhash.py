@@ -85,6 +85,9 @@ def close_pairs(marks: DataFrame, max_distance: int) -> DataFrame:
     A pair can meet under several keys.  The join keeps it only under the first segment
     that differs in at most one bit, with the differing bit deleted (the lowest, if none
     differs), so no further step has to remove repeats.
+
+    The index has a row per fingerprint and bit, but Spark estimates it by the file it is made
+    from and would send it whole to every task.  So the join is told to sort and merge.
     """
     cuts = segments(max_distance)
     keys = [F.struct(F.lit(_signed(1 << b)).alias("bit"),
@@ -102,7 +105,7 @@ def close_pairs(marks: DataFrame, max_distance: int) -> DataFrame:
     lowest = [_signed(1 << cut[0]) for cut in cuts]
     bit = F.col("l.bit")
     chosen = (here == bit) | ((here == 0) & bit.isin(lowest) & (bit.bitwiseAND(own) != 0))
-    return left.join(right, (bit == F.col("r.bit")) & (F.col("l.rest") == F.col("r.rest"))
+    return left.join(right.hint("merge"), (bit == F.col("r.bit")) & (F.col("l.rest") == F.col("r.rest"))
                      & (F.col("l.fingerprint") < F.col("r.fingerprint"))
                      & (F.bit_count(difference) <= max_distance) & chosen).select(
         F.col("l.node").alias("a"), F.col("r.node").alias("b"))
