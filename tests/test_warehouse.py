@@ -12,6 +12,7 @@ from vidpulse import schemas
 from vidpulse.operators.aggregates import channel_totals
 from vidpulse.plans.catchup import run_days
 from vidpulse.plans.warehouse import ConcurrentRun, Warehouse
+from tests.conftest import physical_plan
 from tests.test_loads import JOB, staged, stored
 
 
@@ -101,3 +102,27 @@ def test_catching_up_follows_the_same_rule(spark):
         outcome = run_days(videos, log, stage, subs, [day], JOB, done=done)
         assert [r["view_count"] for r in outcome.videos.collect()] == [count]
         assert [r["total_views"] for r in outcome.rankings.collect()] == [count]
+
+
+def test_catching_up_joins_stage_and_stored_videos_once(spark):
+    videos = spark.createDataFrame([stored("v", "2024-01-25 00:00:00", 1)], schemas.VIDEO_STATS)
+    stage = spark.createDataFrame(
+        [(dt.date(2024, 1, day), *staged(video, "2024-01-25 00:00:00", day)[1:])
+         for video, day in (("v", 26), ("v", 28), ("new", 27), ("new", 28))], schemas.VIDEO_STAGE)
+    log, subs = (spark.createDataFrame([], s) for s in (schemas.SUBSCRIBER_LOG, schemas.SUBSCRIBER_STAGE))
+    outcome = run_days(videos, log, stage, subs, [f"2024-01-{day}" for day in (26, 27, 28)], JOB)
+    assert "Join" not in physical_plan(outcome.videos)
+    assert sorted((r["video_id"], r["view_count"], r["inserted_on"].day) for r in outcome.videos.collect()) == [
+        ("new", 28, 27), ("v", 28, stored("v", "2024-01-25 00:00:00", 1)[schemas.VIDEO_COLUMNS.index("inserted_on")].day)]
+    totals = {}
+    for r in outcome.rankings.collect():
+        totals[r["ranking_date"].day] = totals.get(r["ranking_date"].day, 0) + r["total_views"]
+    assert totals == {26: 26, 27: 26 + 27, 28: 28 + 28}
+
+
+def test_appended_rows_take_one_file_a_date(spark, warehouse):
+    days = [dt.date(2024, 1, day) for day in (1, 2, 3)]
+    rows = [("c", "name", day, i, day, JOB) for i in range(8) for day in days]
+    warehouse.append_snapshots(spark.createDataFrame(rows, schemas.SUBSCRIBER_LOG).repartition(4))
+    log = warehouse.subscriber_log()
+    assert sorted(log.collect()) == sorted(rows) and len(log.inputFiles()) == len(days)

@@ -12,8 +12,9 @@ day's ranking, with one set of joins over all the days:
 * rankings: every (video row, day) pair the day's window covers, with the
   metrics as of that day (the last refresh on or before it), grouped by day.
 
-The as-of step works per video over at most twice the number of days, so its
-groups are bounded by the length of the catch-up, not by the data.
+The stage is grouped by video and joined to the stored table once; the result is stored, and
+both the video table and the rankings are read from it.  A video's group holds at most one
+refresh per day, so it is bounded by the length of the catch-up, not by the data.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse import schemas
 from vidpulse.functions.scalars import window_start
-from vidpulse.operators.joins import (insert_if_absent, stamp_ranking, stored_and_staged,
-                                      updated_later)
+from vidpulse.operators.joins import insert_if_absent, stamp_ranking, updated_later
 from vidpulse.plans.ranking import ranking_for_days
+from vidpulse.session import stored
 
 METRICS = list(schemas.REFRESHED_COLUMNS)
 
@@ -55,7 +56,6 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
     ``done``, finished before, have updated is newer than any earlier date's metrics."""
     ds = _dates(dates)
     date_lits = [F.lit(d).cast("date") for d in ds]
-    in_dates = F.col("run_date").isin(ds)
 
     # --- subscriber log: only each day's own date is written ---------------------
     subs = subscriber_stage.where(F.col("snapshot_date").isin(ds))
@@ -66,75 +66,55 @@ def run_days(videos: DataFrame, subscriber_log: DataFrame, video_stage: DataFram
     log_after = subscriber_log.where(F.col("snapshot_date").isin(ds)).select(
         *schemas.SUBSCRIBER_COLUMNS).unionByName(new_snapshots)
 
-    # --- video events: refreshes and first inserts ------------------------------
-    stage = video_stage.where(in_dates)
-    known = stored_and_staged(videos.select("video_id"), stage).distinct().withColumn("_known", F.lit(True))
-    staged = (stage.join(known, "video_id", "left")
-              .withColumn("_known", F.coalesce("_known", F.lit(False)))
-              .withColumn("_first", F.min("run_date").over(Window.partitionBy("video_id"))))
-    is_insert = (~F.col("_known")) & (F.col("run_date") == F.col("_first"))
-    recent = F.col("published_at") >= window_start("run_date", days)
-    events = staged.where(recent | is_insert)
-    inserted = staged.where(is_insert).select(*[
-        (F.col("run_date") if c in ("updated_on", "inserted_on") else
-         F.lit(job_name) if c == "updated_by" else F.col(c)).alias(c)
-        for c in schemas.VIDEO_COLUMNS])
-
-    latest = (events.groupBy("video_id")
-              .agg(F.max(F.struct("run_date", *METRICS)).alias("_e"))
-              .select(F.col("video_id").alias("_e_id"), "_e"))
-    rows = videos.select(*schemas.VIDEO_COLUMNS).unionByName(inserted)
-    merged = rows.join(latest, F.col("video_id") == F.col("_e_id"), "left")
-    hit = F.col("_e_id").isNotNull() & ~updated_later(F.col("_e.run_date"), done)
-    final_cols = []
-    for c in schemas.VIDEO_COLUMNS:
-        if c in METRICS:
-            final_cols.append(F.when(hit, F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "updated_on":
-            final_cols.append(F.when(hit, F.col("_e.run_date")).otherwise(F.col(c)).alias(c))
-        elif c == "updated_by":
-            final_cols.append(F.when(hit, F.lit(job_name)).otherwise(F.col(c)).alias(c))
-        else:
-            final_cols.append(F.col(c))
-    final_videos = merged.select(*final_cols)
+    # --- videos: every row, stored or inserted, with its refreshes ----------------
+    rows = stored(with_refreshes(videos, video_stage.where(F.col("run_date").isin(ds)), job_name, days),
+                  "catch-up")
+    final_videos = _refreshed(rows.withColumn("_e", F.array_max("_refreshes")), job_name, done).select(
+        *schemas.VIDEO_COLUMNS)
 
     # --- rankings: (row, day) pairs in each day's window, metrics as of the day ---
-    first_start = window_start(F.lit(ds[0]).cast("date"), days)
-    exists_from = F.when(F.col("_inserted_on_run"), F.col("inserted_on"))
-    candidates = (videos.where(F.col("published_at") >= first_start)
-                  .select(*schemas.VIDEO_COLUMNS).withColumn("_inserted_on_run", F.lit(False))
-                  .unionByName(inserted.withColumn("_inserted_on_run", F.lit(True))))
-    day_list = F.filter(F.array(*date_lits), lambda d: (
-        (exists_from.isNull() | (d >= exists_from))
-        & (F.col("published_at") >= window_start(d, days))))
-    row_days = candidates.select(
-        "video_id", "channel_id", "channel_name", "updated_on", *METRICS,
-        F.explode(day_list).alias("ranking_date"))
-
-    need = row_days.select("video_id", "ranking_date").distinct().select(
-        "video_id", "ranking_date", F.lit(1).alias("_order"),
-        F.lit(None).cast(_event_type(events)).alias("_ev"))
-    ev = events.select("video_id", F.col("run_date").alias("ranking_date"), F.lit(0).alias("_order"),
-                       F.struct("run_date", *METRICS).alias("_ev"))
-    as_of_w = (Window.partitionBy("video_id").orderBy("ranking_date", "_order")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    as_of = (ev.unionByName(need)
-             .withColumn("_asof", F.last("_ev", ignorenulls=True).over(as_of_w))
-             .where(F.col("_order") == 1)
-             .select(F.col("video_id").alias("_a_id"), F.col("ranking_date").alias("_a_day"),
-                     "_asof"))
-    resolved = (row_days.join(as_of, (F.col("video_id") == F.col("_a_id"))
-                              & (F.col("ranking_date") == F.col("_a_day")), "left")
-                .select("ranking_date", "video_id", "channel_id", "channel_name",
-                        *[F.when(F.col("_asof").isNotNull() & ~updated_later(F.col("_asof.run_date"), done),
-                                 F.col(f"_asof.{c}")).otherwise(F.col(c)).alias(c) for c in METRICS]))
+    # A day's window starts ``days`` days earlier at midnight, so a video's publish day ends its days.
+    row_days = (rows.withColumn("_from", F.when(F.col("_new"), F.col("inserted_on")))
+                .withColumn("_to", F.date_add(F.to_date("published_at"), days))
+                .where(F.col("_to") >= F.lit(ds[0]).cast("date"))
+                .withColumn("ranking_date", F.explode(F.filter(F.array(*date_lits), lambda d: (
+                    (F.col("_from").isNull() | (d >= F.col("_from"))) & (d <= F.col("_to")))))))
+    as_of = F.array_max(F.filter("_refreshes", lambda e: e["run_date"] <= F.col("ranking_date")))
+    resolved = _refreshed(row_days.withColumn("_e", as_of), job_name, done).select(
+        "ranking_date", "video_id", "channel_id", "channel_name", *METRICS)
     rankings = stamp_ranking(ranking_for_days(resolved, log_after), job_name)
     return CatchUp(videos=final_videos, new_snapshots=new_snapshots, rankings=rankings)
 
 
-def _event_type(events: DataFrame) -> str:
-    fields = {f.name: f.dataType for f in events.schema.fields}
-    return "struct<" + ",".join(f"{c}:{fields[c].simpleString()}" for c in ("run_date", *METRICS)) + ">"
+def with_refreshes(videos: DataFrame, stage: DataFrame, job_name: str, days: int) -> DataFrame:
+    """The stored rows and, as inserted on the first day that stages them, the unseen videos.
+
+    ``_new`` marks the latter.  ``_refreshes`` holds run date and metrics of each day that staged
+    the video with a publish time in its window, and of the insert; at most one a day.
+    """
+    recent = F.col("published_at") >= window_start("run_date", days)
+    staged = stage.groupBy(F.col("video_id").alias("_id")).agg(
+        F.collect_list(F.when(recent, F.struct("run_date", *METRICS))).alias("_recent"),
+        F.min(F.struct("run_date", *[c for c in schemas.VIDEO_COLUMNS if c in stage.columns])).alias("_first"))
+    both = videos.select(*schemas.VIDEO_COLUMNS, F.lit(True).alias("_stored")).join(
+        staged, F.col("video_id") == F.col("_id"), "full")
+    new = F.col("_stored").isNull()
+    stamps = {"updated_on": F.col("_first.run_date"), "inserted_on": F.col("_first.run_date"),
+              "updated_by": F.lit(job_name)}
+    insert = F.struct(*[F.col(f"_first.{c}").alias(c) for c in ("run_date", *METRICS)])
+    return both.select(
+        *[F.when(new, stamps[c] if c in stamps else F.col(f"_first.{c}")).otherwise(F.col(c)).alias(c)
+          for c in schemas.VIDEO_COLUMNS],
+        new.alias("_new"),
+        F.when(new, F.concat(F.array(insert), "_recent")).otherwise(F.col("_recent")).alias("_refreshes"))
+
+
+def _refreshed(rows: DataFrame, job_name: str, done: Sequence[dt.date | str]) -> DataFrame:
+    """``rows`` with the metrics of their refresh ``_e``, unless a run of ``done`` is newer."""
+    hit = F.col("_e").isNotNull() & ~updated_later(F.col("_e.run_date"), done)
+    values = {**{c: F.col(f"_e.{c}") for c in METRICS}, "updated_on": F.col("_e.run_date"),
+              "updated_by": F.lit(job_name)}
+    return rows.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in values.items()})
 
 
 def new_rankings(rankings: DataFrame, store: DataFrame, dates: Sequence[dt.date | str]) -> DataFrame:

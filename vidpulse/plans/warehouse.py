@@ -252,7 +252,9 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, partition_col: str,
                schema: T.StructType) -> None:
-        (rows.select(*schema.fieldNames()).write.mode("append")
+        """Append rows in files for each value of ``partition_col``.  They are dealt out by it
+        first; else every task would write a file for every date of a catch-up."""
+        (rows.select(*schema.fieldNames()).hint("rebalance", partition_col).write.mode("append")
          .partitionBy(partition_col).parquet(self.path(name)))
 
     def append_snapshots(self, rows: DataFrame) -> None:
